@@ -11,7 +11,7 @@ still reading (as a merge of a table with itself would).
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewise.session import new_run_folder
@@ -67,21 +67,19 @@ class TableStore:
         The rows are first written in full to a staging folder; the table
         is overwritten from that copy, which also cuts ``df``'s lineage.
         With ``reject_column`` (a boolean column of ``df``, not stored), the
-        rows flagged by it are counted while staging, and any such row
-        refuses the load (:class:`LoadRefused`), leaving the stored table as
-        it was.
+        staged rows flagged by it are counted (a scan of one column), and any
+        such row refuses the load (:class:`LoadRefused`), leaving the stored
+        table as it was.
         """
         staging = self.path(f"_staging_{name}")
+        self._write(df, staging, "overwrite", partition_by)
+        staged = self.spark.read.parquet(staging)
         if reject_column is not None:
-            check = Observation(f"check_{name}")
-            observed = df.observe(check, F.count(F.when(F.col(reject_column), F.lit(1))).alias("rejected"))
-            self._write(observed.drop(reject_column), staging, "overwrite", partition_by)
-            rejected = check.get["rejected"]
+            rejected = staged.where(F.col(reject_column)).count()
             if rejected:
                 raise LoadRefused(f"{rejected} rows break the declared limits of {name}")
-        else:
-            self._write(df, staging, "overwrite", partition_by)
-        self._write(self.spark.read.parquet(staging), self.path(name), "overwrite", partition_by)
+            staged = staged.drop(reject_column)
+        self._write(staged, self.path(name), "overwrite", partition_by)
         return self.read(name)
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
