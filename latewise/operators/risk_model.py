@@ -64,7 +64,7 @@ def labelled_shipments(shipments: DataFrame) -> DataFrame:
     return order_features(rows, "order_date_dateorders")
 
 
-def build_pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
+def build_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:
     indexed = [f"{c}_idx" for c in CATEGORICAL]
     encoded = [f"{c}_vec" for c in CATEGORICAL]
     numeric = NUMERIC + [f"{n}_missing" for n in NUMERIC]
@@ -77,8 +77,19 @@ def build_pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
     ])
 
 
+def spread_for_training(rows: DataFrame) -> DataFrame:
+    """Give an iterative fit at least one partition per core.
+
+    A small input read from a few large files may arrive in fewer partitions
+    than there are cores, which would leave cores idle in every pass of the
+    optimiser; a large input is left as it is (no extra shuffle).
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def train(shipments: DataFrame, **params) -> PipelineModel:
-    return build_pipeline(**params).fit(labelled_shipments(shipments))
+    return build_pipeline(**params).fit(spread_for_training(labelled_shipments(shipments)))
 
 
 def late_probability(model: PipelineModel, featured: DataFrame) -> DataFrame:

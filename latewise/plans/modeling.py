@@ -22,7 +22,7 @@ EVALUATION_SCHEMA = "n_train bigint, n_test bigint, auc double, baseline_auc dou
 def evaluate_model(store: TableStore, shipments: DataFrame, test_from: str = risk_model.TEST_FROM) -> DataFrame:
     labelled = risk_model.labelled_shipments(shipments).where(F.col("order_date_dateorders").isNotNull())
     before = F.col("order_date_dateorders") < F.lit(test_from).cast("timestamp_ntz")
-    train_rows = labelled.where(before).persist(StorageLevel.MEMORY_AND_DISK)
+    train_rows = risk_model.spread_for_training(labelled.where(before)).persist(StorageLevel.MEMORY_AND_DISK)
     test_rows = labelled.where(~before)
     try:
         model = risk_model.build_pipeline().fit(train_rows)
@@ -37,7 +37,8 @@ def evaluate_model(store: TableStore, shipments: DataFrame, test_from: str = ris
 
 
 def score_orders(store: TableStore, shipments: DataFrame, orders: DataFrame) -> DataFrame:
-    labelled = risk_model.labelled_shipments(shipments).persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = risk_model.spread_for_training(risk_model.labelled_shipments(shipments))
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = risk_model.build_pipeline().fit(labelled)
     finally:
