@@ -85,6 +85,16 @@ class TableStore:
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         self._write(df, self.path(name), "append", partition_by)
 
+    def append_new(self, name: str, df: DataFrame, keys: list[str]) -> None:
+        """Append the rows of ``df`` whose ``keys`` are not yet in table ``name``.
+
+        Earlier rows are never rewritten, and appending the same rows again
+        adds nothing. ``df`` must hold one row per key.
+        """
+        if self.exists(name):
+            df = df.join(self.read(name).select(*keys), keys, "left_anti")
+        self.append(name, df)
+
     @staticmethod
     def _write(df: DataFrame, path: str, mode: str, partition_by: list[str] | None) -> None:
         writer = df.write.mode(mode)

@@ -72,3 +72,20 @@ def test_table_store_replace_keeps_old_table_on_refusal(spark, sf0001, scratch,
     with pytest.raises(LoadRefused):
         store.replace("t", src.limit(5).withColumn("_bad", F.lit(True)), reject_column="_bad")
     assert store.read("t").count() == src.count()
+
+
+def test_read_typed_csv_parses_declared_types(spark, scratch):
+    from latewise.schemas import WEATHER_HISTORY_SCHEMA
+    from latewise.sources.raw_export import read_typed_csv
+
+    path = os.path.join(scratch, "weather.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("order_city,date,precipitation_mm,temp_mean_c,weather_code,weather_condition,extra\n")
+        fh.write("Lyon,2016-02-03,1.25,-3.50,61,Rain,x\n")
+        fh.write("Lyon,not a date,,oops,3,Cloudy,y\n")
+    df = read_typed_csv(spark, path, WEATHER_HISTORY_SCHEMA, columns=["order_city", "date", "temp_mean_c"])
+    assert df.columns == ["order_city", "date", "temp_mean_c"]
+    rows = sorted((tuple(r) for r in df.collect()), key=lambda r: r[1] is None)
+    assert rows[0][1].isoformat() == "2016-02-03" and str(rows[0][2]) == "-3.50"
+    assert rows[1][1] is None and rows[1][2] is None
+    assert read_typed_csv(spark, os.path.join(scratch, "missing.csv"), WEATHER_HISTORY_SCHEMA) is None
