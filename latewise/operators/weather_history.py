@@ -102,19 +102,23 @@ def merge_city_weather(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return kept.unionByName(fresh)
 
 
-def weather_history_gaps(weather: DataFrame) -> DataFrame:
-    """Days missing inside each city's span of weather history.
+def calendar_gaps(days: DataFrame, key: str, day: str) -> DataFrame:
+    """Days missing inside each key's span, from rows of (key, day).
 
-    A window over each city's distinct days finds the next stored day; only
-    the holes between two stored days are expanded into dates.
+    A window over each key's distinct days finds the next present day;
+    only the holes between two present days are expanded into dates, so
+    the work grows with the data and the gaps, never with a full
+    key x calendar grid.
     """
-    days = weather.select("order_city", "date").where(F.col("date").isNotNull()).distinct()
-    nxt = days.withColumn("_next", F.lead("date").over(Window.partitionBy("order_city").orderBy("date")))
-    holes = nxt.where(F.datediff("_next", "date") > 1)
-    return holes.select(
-        "order_city",
-        F.explode(F.sequence(F.date_add("date", 1), F.date_sub("_next", 1))).alias("date"),
-    )
+    distinct = days.select(key, day).where(F.col(day).isNotNull()).distinct()
+    nxt = distinct.withColumn("_next", F.lead(day).over(Window.partitionBy(key).orderBy(day)))
+    holes = nxt.where(F.datediff("_next", day) > 1)
+    return holes.select(key, F.explode(F.sequence(F.date_add(day, 1), F.date_sub("_next", 1))).alias(day))
+
+
+def weather_history_gaps(weather: DataFrame) -> DataFrame:
+    """Days missing inside each city's span of weather history."""
+    return calendar_gaps(weather, "order_city", "date")
 
 
 def conflicting_weather_days(weather: DataFrame) -> DataFrame:
