@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewise.functions.lateness import REAL_DAYS, SCHEDULED_DAYS, with_lateness
+from latewise.sources.tables import spread_over_cores
 
 CATEGORICAL = ["order_region", "market", "shipping_mode", "category_name", "customer_segment", "region_mode"]
 NUMERIC = ["days_for_shipment_scheduled", "order_item_quantity", "sales", "order_month_of_year", "order_weekday"]
@@ -78,14 +79,8 @@ def build_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:
 
 
 def spread_for_training(rows: DataFrame) -> DataFrame:
-    """Give an iterative fit at least one partition per core.
-
-    A small input read from a few large files may arrive in fewer partitions
-    than there are cores, which would leave cores idle in every pass of the
-    optimiser; a large input is left as it is (no extra shuffle).
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    """Give an iterative fit at least one partition per core (idle cores otherwise)."""
+    return spread_over_cores(rows)
 
 
 def train(shipments: DataFrame, **params) -> PipelineModel:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latewise.operators import geocoding, weather_history, weather_join
 from latewise.schemas import CITY_WEATHER_COLUMNS, WEATHER_HISTORY_SCHEMA
-from latewise.sources.tables import TableStore, read_table
+from latewise.sources.tables import TableStore, read_table, spread_over_cores
 
 SNAPSHOT = "top_cities_geocoded"
 HISTORY = "historical_weather"
@@ -90,7 +90,7 @@ def weather_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.for_run(spark, "build_weather_history")
-    return build_history_table(store, read_table(spark, data_dir, "history_responses"))
+    return build_history_table(store, spread_over_cores(read_table(spark, data_dir, "history_responses")))
 
 
 def history_payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def history_payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.for_run(spark, "merge_weather_history")
     store.replace(CITY_WEATHER, _weather(spark, data_dir).select(*CITY_WEATHER_COLUMNS))
-    return merge_history_table(store, read_table(spark, data_dir, "history_responses"))
+    return merge_history_table(store, spread_over_cores(read_table(spark, data_dir, "history_responses")))
 
 
 def late_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
