@@ -10,9 +10,11 @@ fresh store and return the stored table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from latewise.operators import geocoding, weather_history, weather_join
 from latewise.schemas import CITY_WEATHER_COLUMNS, WEATHER_HISTORY_SCHEMA
+from latewise.sources.landing import Transport, fetch_by_key, land_responses
 from latewise.sources.tables import TableStore, read_table, spread_over_cores
 
 SNAPSHOT = "top_cities_geocoded"
@@ -59,6 +61,26 @@ def merge_history_table(store: TableStore, responses: DataFrame) -> DataFrame:
     return store.replace(CITY_WEATHER, merged)
 
 
+def refresh_weather_enrichment(store: TableStore, shipments: DataFrame, geocode: Transport,
+                               history: Transport, n: int = geocoding.TOP_CITY_COUNT,
+                               concurrency: int = 4) -> DataFrame:
+    """The whole enrichment run: geocode the busiest cities, then fetch and store their weather.
+
+    1. The ``n`` busiest cities are geocoded, one call each (``query_name``);
+       responses are landed, and the snapshot is built from the landed table.
+    2. Each geocoded city is paired with the global order-date range and its
+       daily history is fetched, landed, decoded and stored.
+    Calls run on executors; a failed call is landed with its error and only
+    drops its own city. Returns the stored weather-history table.
+    """
+    cities = geocoding.top_cities(shipments, n).select(F.col("order_city").alias("query_name"))
+    landed_geocodes = land_responses(store, "geocode_responses", fetch_by_key(cities, geocode, concurrency))
+    snapshot = refresh_geocode_snapshot(store, shipments, landed_geocodes, n)
+    requests = geocoding.weather_history_requests(snapshot, shipments).withColumnRenamed("order_city", "city")
+    landed_history = land_responses(store, "history_responses", fetch_by_key(requests, history, concurrency))
+    return build_history_table(store, landed_history)
+
+
 # -- (spark, data_dir) jobs ---------------------------------------------------
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from latewise.sources.tables import TableStore
@@ -35,7 +36,13 @@ RESPONSE_FIELDS = [
 
 
 def fetch_by_key(requests: DataFrame, transport: Transport, concurrency: int = 4) -> DataFrame:
-    """Call ``transport`` once per request row; one response row per request."""
+    """Call ``transport`` once per request row; one response row per request.
+
+    Requests without a ``request_id`` column get one (unique within the
+    call), which orders responses fetched at the same instant.
+    """
+    if "request_id" not in requests.columns:
+        requests = requests.withColumn("request_id", F.monotonically_increasing_id())
     schema = T.StructType(requests.schema.fields + RESPONSE_FIELDS)
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

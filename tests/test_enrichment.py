@@ -84,3 +84,37 @@ def test_merge_weather_history_replaces_refetched_days(spark, sf001):
     got_fresh = {(r.order_city, r.date.isoformat()): (r.precipitation_mm, r.temp_mean_c, r.weather_code)
                  for r in out.collect() if (r.order_city, r.date.isoformat()) in fresh}
     assert got_fresh == fresh
+
+
+def test_enrichment_run_with_stand_in_services(spark, sf0001, scratch):
+    import datetime as dt
+
+    from latewise.sources.tables import TableStore
+
+    shipments = spark.read.parquet(f"{sf0001}/shipment_lines.parquet")
+    top = [r.order_city for r in geocoding.top_cities(shipments).collect()]
+    failing_city = top[1]
+
+    def geocode(request):
+        # A made-up geocoding service: every city resolves except one that times out.
+        if request["query_name"] == failing_city:
+            raise TimeoutError("no answer")
+        return 200, json.dumps({"results": [{"name": request["query_name"], "country": "X",
+                                             "latitude": 1.0, "longitude": 2.0}]}), None
+
+    def history(request):
+        # A made-up daily-history service: three days of fixed weather per city.
+        start = dt.date.fromisoformat(request["start_date"])
+        days = [(start + dt.timedelta(days=i)).isoformat() for i in range(3)]
+        body = {"daily": {"time": days, "precipitation_sum": [0.0, 1.234, None],
+                          "temperature_2m_mean": [1.0, 2.0, 3.0], "weathercode": [3.0, 61, 95]}}
+        return 200, json.dumps(body), None
+
+    store = TableStore(spark, scratch)
+    out = jobs.refresh_weather_enrichment(store, shipments, geocode, history, concurrency=3)
+    rows = out.collect()
+    assert {r.order_city for r in rows} == set(top) - {failing_city}
+    assert len(rows) == 3 * (len(top) - 1)
+    assert {r.weather_condition for r in rows} == {"Cloudy", "Rain", "Storm"}
+    assert {str(r.precipitation_mm) for r in rows} == {"0.00", "1.23", "None"}
+    assert store.read("geocode_responses").count() == len(top)
