@@ -118,3 +118,14 @@ def test_enrichment_run_with_stand_in_services(spark, sf0001, scratch):
     assert {r.weather_condition for r in rows} == {"Cloudy", "Rain", "Storm"}
     assert {str(r.precipitation_mm) for r in rows} == {"0.00", "1.23", "None"}
     assert store.read("geocode_responses").count() == len(top)
+
+
+def test_merge_weather_history_is_idempotent(spark, sf0001, scratch):
+    from latewise.sources.tables import TableStore
+
+    store = TableStore(spark, scratch)
+    store.replace(jobs.CITY_WEATHER, spark.read.parquet(f"{sf0001}/city_weather.parquet"))
+    responses = spark.read.parquet(f"{sf0001}/history_responses.parquet")
+    once = sorted(tuple(r) for r in jobs.merge_history_table(store, responses).collect())
+    twice = sorted(tuple(r) for r in jobs.merge_history_table(store, responses).collect())
+    assert once == twice
