@@ -2,10 +2,11 @@
 
 Input tables live in one folder as ``<name>.parquet``. Tables that jobs
 write live in a :class:`TableStore`, a folder below the shared storage root.
-Replacing a table first stages the new rows in full and only then
+Replacing an existing table first stages the new rows in full and only then
 overwrites the table from the staged copy, so a failure while computing the
 rows never touches the stored table, and Spark never overwrites a path it is
-still reading (as a merge of a table with itself would).
+still reading (as a merge of a table with itself would). A table written
+for the first time is written once, directly.
 """
 
 from __future__ import annotations
@@ -76,24 +77,37 @@ class TableStore:
                 reject_column: str | None = None) -> DataFrame:
         """Replace table ``name`` with the rows of ``df`` and return the stored table.
 
-        The rows are first written in full to a staging folder; the table
-        is overwritten from that copy, which also cuts ``df``'s lineage.
-        With ``reject_column`` (a boolean column of ``df``, not stored), the
-        staged rows flagged by it are counted (a scan of one column), and any
-        such row refuses the load (:class:`LoadRefused`), leaving the stored
-        table as it was.
+        With ``reject_column`` (a boolean column of ``df``, not stored), any
+        row flagged by it refuses the load (:class:`LoadRefused`) and the
+        stored table stays as it was.
+
+        When the table already exists, the rows are first written in full to
+        a staging folder (and checked there); only then is the table
+        overwritten from that copy, so a failure or refusal never touches
+        the old rows, and a job may replace a table it reads. When there is
+        no table yet there is nothing to protect: the rows are checked with
+        one scan of the flag column and written once.
         """
+        if not self.exists(name):
+            if reject_column is not None:
+                self._refuse_if_flagged(name, df.where(F.col(reject_column)).count())
+                df = df.drop(reject_column)
+            self._write(df, self.path(name), "overwrite", partition_by)
+            return self.read(name)
         staging = self.path(f"_staging_{name}")
         self._write(df, staging, "overwrite", partition_by)
         staged = self.spark.read.parquet(staging)
         if reject_column is not None:
-            rejected = staged.where(F.col(reject_column)).count()
-            if rejected:
-                raise LoadRefused(f"{rejected} rows break the declared limits of {name}")
+            self._refuse_if_flagged(name, staged.where(F.col(reject_column)).count())
             staged = staged.drop(reject_column)
         self._write(staged, self.path(name), "overwrite", partition_by)
         return self.read(name)
 
+    @staticmethod
+    def _refuse_if_flagged(name: str, rejected: int) -> None:
+        if rejected:
+            raise LoadRefused(f"{rejected} rows break the declared limits of {name}")
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         self._write(df, self.path(name), "append", partition_by)
 
