@@ -142,9 +142,19 @@ def shipment_quality_profile(shipments: DataFrame, columns: list[str] | None = N
 
 
 def repeated_shipment_rows(shipments: DataFrame) -> DataFrame:
-    """Rows occurring more than once (all columns equal, NULL matching NULL)."""
+    """Rows occurring more than once (all columns equal, NULL matching NULL).
+
+    Grouping by every column would shuffle every full row. Instead each row
+    is first reduced to a 64-bit hash of all its columns; counting hashes
+    shuffles a few bytes per row (combined map-side) and finds the hashes
+    seen twice or more. Only rows with such a hash - repeats plus the rare
+    hash collision - are then grouped exactly, so the result is exact.
+    """
     cols = [c for c in SHIPMENT_LINE_COLUMNS if c in shipments.columns]
-    return shipments.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    hashed = shipments.withColumn("_h", F.xxhash64(*cols))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
+    return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def city_name_collisions(shipments: DataFrame) -> DataFrame:

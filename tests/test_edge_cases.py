@@ -101,3 +101,20 @@ def test_round_ratio_is_exact(spark, pairs, places):
     for (a, b), g in zip(pairs, got):
         q = (Decimal(a) / Decimal(b)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
         assert g == float(q)
+
+
+def test_repeated_rows_exact_despite_hash_collisions(spark):
+    from latewise.operators import diagnostics
+    from latewise.schemas import SHIPMENT_LINE_FIELDS
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(n, t) for n, t in SHIPMENT_LINE_FIELDS])
+    blank = [None] * len(SHIPMENT_LINE_FIELDS)
+    # NULLs are skipped by the row hash, so (city=NULL, country=X) and (city=X, country=NULL)
+    # share a hash without being equal; only the true repeat may be reported.
+    a, b, c = list(blank), list(blank), list(blank)
+    a[4], b[5] = "X", "X"
+    c[0], c[6] = 7, "M"
+    df = spark.createDataFrame([tuple(a), tuple(b), tuple(c), tuple(c), tuple(c)], schema)
+    out = diagnostics.repeated_shipment_rows(df).collect()
+    assert [(r.order_id, r.market, r.copies) for r in out] == [(7, "M", 3)]
