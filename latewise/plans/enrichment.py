@@ -21,6 +21,7 @@ SNAPSHOT = "top_cities_geocoded"
 HISTORY = "historical_weather"
 HISTORY_REJECTS = "historical_weather_rejects"
 CITY_WEATHER = "city_weather"
+FRESH_HISTORY = "fresh_city_weather"
 
 
 def _shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +46,8 @@ def build_history_table(store: TableStore, responses: DataFrame) -> DataFrame:
     Rejected payloads are set aside with their reason. When no payload is
     accepted the stored table is left as it is.
     """
-    store.replace(HISTORY_REJECTS, weather_history.history_payload_rejects(responses))
-    accepted = weather_history.history_payload_rejects(responses).count() < responses.count()
-    if accepted:
+    rejected = store.replace(HISTORY_REJECTS, weather_history.history_payload_rejects(responses)).count()
+    if rejected < responses.count():
         return store.replace(HISTORY, weather_history.decode_history(responses))
     if store.exists(HISTORY):
         return store.read(HISTORY)
@@ -55,8 +55,12 @@ def build_history_table(store: TableStore, responses: DataFrame) -> DataFrame:
 
 
 def merge_history_table(store: TableStore, responses: DataFrame) -> DataFrame:
-    """Upsert freshly decoded days into the stored city-weather table."""
-    fresh = weather_history.decode_history(responses).drop("weather_condition")
+    """Upsert freshly decoded days into the stored city-weather table.
+
+    The decoded days are stored first, so the payloads are decoded once and
+    the size check before broadcasting their keys reads file footers only.
+    """
+    fresh = store.replace(FRESH_HISTORY, weather_history.decode_history(responses).drop("weather_condition"))
     merged = weather_history.merge_city_weather(store.read(CITY_WEATHER), fresh)
     return store.replace(CITY_WEATHER, merged)
 
