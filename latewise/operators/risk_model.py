@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewise.functions.lateness import REAL_DAYS, SCHEDULED_DAYS, with_lateness
+from latewise.session import storage_root
 from latewise.sources.tables import spread_over_cores
 
 CATEGORICAL = ["order_region", "market", "shipping_mode", "category_name", "customer_segment", "region_mode"]
@@ -103,6 +104,7 @@ def auc(scored: DataFrame, score_col: str, label: str = LABEL) -> float:
     own prefix sums, and a per-partition offset - one row per partition -
     adds the negatives of all lower partitions.
     """
+    storage_root(scored.sparkSession)  # makes sure a checkpoint folder is set
     y = F.col(label).cast("long")
     by_score = scored.groupBy(F.col(score_col).cast("double").alias("_s")).agg(
         F.sum(y).alias("_pos"), F.sum(F.lit(1) - y).alias("_neg")
