@@ -92,6 +92,17 @@ def category_risk_score(shipments: DataFrame, min_rows: int = M.MIN_ROWS_FOR_SCO
     return M.order_worst_first(M.scored_groups(shipments, keys, min_rows), "risk_score", keys, measure_nulls_first=True)
 
 
+def late_by_promise(shipments: DataFrame) -> DataFrame:
+    """Lateness per promised-days value within each mode.
+
+    Separates the promise from the mode label: a mode whose rows all carry
+    one promise and one outcome is late by design, not by operations.
+    """
+    keys = ["shipping_mode", "days_for_shipment_scheduled"]
+    out = M.summarize(shipments, keys).select(*keys, M.total_shipments(), M.late_pct(), M.avg_delay_days())
+    return out.orderBy(*[F.asc_nulls_last(k) for k in keys])
+
+
 # Order size bands: (label, smallest size, largest size or None).
 ORDER_SIZE_BANDS = [("1", 1, 1), ("2-3", 2, 3), ("4-6", 4, 6), ("7-12", 7, 12), ("13+", 13, None)]
 
@@ -347,3 +358,9 @@ ORDER_LEVEL_LATENESS_SQL = f"""WITH {LATENESS_CTE}
 SELECT order_id, count(*)::BIGINT AS line_count, sum(is_late)::BIGINT AS late_lines,
        sum(is_late) > 0 AS order_late, min(order_date_dateorders) AS first_order_date
 FROM shipments GROUP BY order_id"""
+
+LATE_BY_PROMISE_SQL = f"""WITH {LATENESS_CTE}
+SELECT shipping_mode, days_for_shipment_scheduled, count(*)::BIGINT AS total_shipments,
+       {pct_sql('sum(is_late)', 'count(*)')} AS late_pct,
+       {ratio_sql('sum(delay_days)', 'count(delay_days)', 2)} AS avg_delay_days
+FROM shipments GROUP BY 1, 2 ORDER BY 1 ASC NULLS LAST, 2 ASC NULLS LAST"""

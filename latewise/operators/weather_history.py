@@ -29,12 +29,10 @@ _ARRAYS = {
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    p = responses.select(
-        "request_id", "city", "status", "body", "fetched_at",
-        F.from_json("body", DAILY_HISTORY_PAYLOAD).alias("_p"),
-    )
+    request = ["request_id", "city", "start_date", "end_date", "status", "body", "fetched_at"]
+    p = responses.select(*request, F.from_json("body", DAILY_HISTORY_PAYLOAD).alias("_p"))
     arrays = [F.col(f"_p.daily.{src}").alias(dst) for src, dst in _ARRAYS.items()]
-    p = p.select("request_id", "city", "status", "body", "fetched_at", *arrays)
+    p = p.select(*request, *arrays)
     sizes = [F.size(dst) for dst in _ARRAYS.values()]
     missing = None
     for dst in _ARRAYS.values():
@@ -89,6 +87,34 @@ def decode_history(responses: DataFrame) -> DataFrame:
     )
 
 
+def history_build_report(responses: DataFrame) -> DataFrame:
+    """Per requested city: responses, accepted payloads, and the fate of their days.
+
+    ``days_requested`` sums the inclusive request windows of the accepted
+    payloads; ``days_decoded`` counts the distinct days the build keeps;
+    ``days_superseded`` counts decoded day values that lost to a later
+    fetch of the same day.
+    """
+    parsed = _parsed(responses)
+    window = F.datediff(F.try_to_date("end_date"), F.try_to_date("start_date")) + 1
+    per_city = parsed.groupBy("city").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("accepted"),
+        F.coalesce(F.sum(F.when(F.col("reason").isNull(), window)), F.lit(0)).cast("long").alias("days_requested"),
+    )
+    days = parsed.where(F.col("reason").isNull()).select("city", F.inline(F.arrays_zip(*_ARRAYS.values())))
+    per_day = days.groupBy("city", F.try_to_date("_day").alias("_date")).agg(F.count(F.lit(1)).alias("_n"))
+    decoded = per_day.groupBy("city").agg(
+        F.count(F.lit(1)).alias("days_decoded"), (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("days_superseded")
+    )
+    report = per_city.join(decoded, "city", "left")
+    return report.select(
+        "city", "responses", "accepted", "days_requested",
+        F.coalesce("days_decoded", F.lit(0)).cast("long").alias("days_decoded"),
+        F.coalesce("days_superseded", F.lit(0)).cast("long").alias("days_superseded"),
+    )
+
+
 def merge_city_weather(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Upsert fresh city-day rows into the stored weather table.
 

@@ -123,6 +123,10 @@ def history_payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_history.history_payload_rejects(read_table(spark, data_dir, "history_responses"))
 
 
+def history_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather_history.history_build_report(read_table(spark, data_dir, "history_responses"))
+
+
 def merge_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.for_run(spark, "merge_weather_history")
     store.replace(CITY_WEATHER, _weather(spark, data_dir).select(*CITY_WEATHER_COLUMNS))

@@ -65,6 +65,10 @@ def category_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_risk_score(shipment_lines(spark, data_dir))
 
 
+def late_by_promise(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.late_by_promise(shipment_lines(spark, data_dir))
+
+
 def late_by_order_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.late_by_order_size(shipment_lines(spark, data_dir))
 

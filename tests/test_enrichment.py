@@ -129,3 +129,31 @@ def test_merge_weather_history_is_idempotent(spark, sf0001, scratch):
     once = sorted(tuple(r) for r in jobs.merge_history_table(store, responses).collect())
     twice = sorted(tuple(r) for r in jobs.merge_history_table(store, responses).collect())
     assert once == twice
+
+
+def test_history_build_report_matches_python(spark, sf001):
+    import datetime as dt
+
+    rows = pq.read_table(f"{sf001}/history_responses.parquet").to_pylist()
+    expected = {}
+    candidates = {}
+    for r in rows:
+        e = expected.setdefault(r["city"], [0, 0, 0])
+        e[0] += 1
+        body = json.loads(r["body"]) if r["status"] == 200 and r["body"] else None
+        daily = body.get("daily") if isinstance(body, dict) else None
+        arrays = [daily.get(k) for k in ("time", "precipitation_sum", "temperature_2m_mean", "weathercode")] \
+            if daily else [None]
+        if any(a is None for a in arrays) or len({len(a) for a in arrays}) != 1:
+            continue
+        e[1] += 1
+        e[2] += (dt.date.fromisoformat(r["end_date"]) - dt.date.fromisoformat(r["start_date"])).days + 1
+        for day in arrays[0]:
+            candidates.setdefault(r["city"], []).append(day)
+    got = {r.city: r for r in jobs.history_build_report(spark, sf001).collect()}
+    assert set(got) == set(expected)
+    for city, (responses, accepted, requested) in expected.items():
+        days = candidates.get(city, [])
+        row = got[city]
+        assert (row.responses, row.accepted, row.days_requested) == (responses, accepted, requested)
+        assert (row.days_decoded, row.days_superseded) == (len(set(days)), len(days) - len(set(days)))

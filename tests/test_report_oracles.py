@@ -21,6 +21,7 @@ CASES = {
     "risk_score": (jobs.risk_score, reports.RISK_SCORE_SQL, True),
     "category_risk_score": (jobs.category_risk_score, reports.CATEGORY_RISK_SCORE_SQL, True),
     "late_by_order_size": (jobs.late_by_order_size, reports.LATE_BY_ORDER_SIZE_SQL, True),
+    "late_by_promise": (jobs.late_by_promise, reports.LATE_BY_PROMISE_SQL, True),
     "late_by_weekday": (jobs.late_by_weekday, reports.LATE_BY_WEEKDAY_SQL, True),
     "late_by_year_mode": (jobs.late_by_year_mode, reports.LATE_BY_YEAR_MODE_SQL, True),
     "region_mode_month_cube": (jobs.region_mode_month_cube, reports.REGION_MODE_MONTH_CUBE_SQL, False),
