@@ -39,6 +39,26 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+INPUT_TABLES = [
+    "shipment_lines", "shipment_feed", "city_weather", "weather_pulls",
+    "geocode_responses", "history_responses", "open_orders",
+]
+
+
+def register_tables(spark: SparkSession, folder: str, names: list[str] | None = None) -> list[str]:
+    """Register the input tables found in ``folder`` as temporary views for SQL.
+
+    Returns the names registered; tables absent from the folder are skipped.
+    """
+    registered = []
+    for name in names or INPUT_TABLES:
+        path = table_path(folder, name)
+        if path_exists(spark, path):
+            spark.read.parquet(path).createOrReplaceTempView(name)
+            registered.append(name)
+    return registered
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
     try:

@@ -89,3 +89,11 @@ def test_read_typed_csv_parses_declared_types(spark, scratch):
     assert rows[0][1].isoformat() == "2016-02-03" and str(rows[0][2]) == "-3.50"
     assert rows[1][1] is None and rows[1][2] is None
     assert read_typed_csv(spark, os.path.join(scratch, "missing.csv"), WEATHER_HISTORY_SCHEMA) is None
+
+
+def test_register_tables_for_sql(spark, sf0001):
+    from latewise.sources.tables import register_tables
+
+    names = register_tables(spark, sf0001, ["shipment_lines", "no_such_table"])
+    assert names == ["shipment_lines"]
+    assert spark.sql("SELECT count(*) FROM shipment_lines").first()[0] > 0
