@@ -66,7 +66,7 @@ def labelled_shipments(shipments: DataFrame) -> DataFrame:
     return order_features(rows, "order_date_dateorders")
 
 
-def build_pipeline(reg_param: float = 0.01, max_iter: int = 30) -> Pipeline:
+def build_pipeline(reg_param: float = 0.01, max_iter: int = 20) -> Pipeline:
     indexed = [f"{c}_idx" for c in CATEGORICAL]
     encoded = [f"{c}_vec" for c in CATEGORICAL]
     numeric = NUMERIC + [f"{n}_missing" for n in NUMERIC]

@@ -23,7 +23,7 @@ def evaluate_model(store: TableStore, shipments: DataFrame, test_from: str = ris
     labelled = risk_model.labelled_shipments(shipments).where(F.col("order_date_dateorders").isNotNull())
     before = F.col("order_date_dateorders") < F.lit(test_from).cast("timestamp_ntz")
     train_rows = risk_model.spread_for_training(labelled.where(before)).persist(StorageLevel.MEMORY_AND_DISK)
-    test_rows = labelled.where(~before)
+    test_rows = labelled.where(~before).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = risk_model.build_pipeline().fit(train_rows)
         model.write().overwrite().save(store.path(MODEL))
@@ -33,6 +33,7 @@ def evaluate_model(store: TableStore, shipments: DataFrame, test_from: str = ris
         n_train, n_test = train_rows.count(), test_rows.count()
     finally:
         train_rows.unpersist()
+        test_rows.unpersist()
     return store.spark.createDataFrame([(n_train, n_test, model_auc, baseline)], EVALUATION_SCHEMA)
 
 
