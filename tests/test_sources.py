@@ -97,3 +97,15 @@ def test_register_tables_for_sql(spark, sf0001):
     names = register_tables(spark, sf0001, ["shipment_lines", "no_such_table"])
     assert names == ["shipment_lines"]
     assert spark.sql("SELECT count(*) FROM shipment_lines").first()[0] > 0
+
+
+def test_command_line_runner_writes_once(spark, sf0001, scratch):
+    from pyspark.errors import AnalysisException
+
+    from latewise.__main__ import main
+
+    out = os.path.join(scratch, "risk")
+    main(["latewise.plans.reports:risk_score", sf0001, out])
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(AnalysisException):
+        main(["latewise.plans.reports:risk_score", sf0001, out])
