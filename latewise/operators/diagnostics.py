@@ -149,12 +149,18 @@ def repeated_shipment_rows(shipments: DataFrame) -> DataFrame:
     shuffles a few bytes per row (combined map-side) and finds the hashes
     seen twice or more. Only rows with such a hash - repeats plus the rare
     hash collision - are then grouped exactly, so the result is exact.
+
+    When the repeated hashes are few, the planner broadcasts them and only
+    candidate rows are shuffled. When they are many, the semi-join
+    partitions the rows by hash, and grouping by (hash, columns) reuses that
+    partitioning, so no second shuffle follows.
     """
     cols = [c for c in SHIPMENT_LINE_COLUMNS if c in shipments.columns]
     hashed = shipments.withColumn("_h", F.xxhash64(*cols))
     repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
-    return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    candidates = hashed.join(repeated, "_h", "left_semi")
+    groups = candidates.groupBy("_h", *cols).agg(F.count(F.lit(1)).alias("copies"))
+    return groups.where(F.col("copies") >= 2).select(*cols, "copies")
 
 
 def city_name_collisions(shipments: DataFrame) -> DataFrame:
