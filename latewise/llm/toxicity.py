@@ -132,7 +132,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_per_class: int = S
     )
     rows = (
         map_texts(sample, "buckets binary", lambda: features, ["doc_id", "toxic"])
-        .groupBy(F.lit(0))
+        .groupBy()
         .applyInPandas(fitted, "buckets binary, weights binary, bias double")
         .collect()
     )
