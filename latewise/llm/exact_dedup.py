@@ -61,6 +61,8 @@ def fold_digests(spark: SparkSession, feed: str, state: str, out: str) -> None:
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Files of the many small stores grow as needed instead of being allocated ahead.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     entries = (
         session.readStream.schema(spark.read.parquet(feed).schema)
         .parquet(feed)
