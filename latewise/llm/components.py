@@ -10,6 +10,7 @@ hot spot, and each round is stored, so a lost executor costs one round.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,3 +63,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             "node", F.coalesce("next", "root").alias("root")
         )
     return stored(roots, f"{folder}/roots")
+
+
+def linked_parts(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows and columns of a link matrix the smallest id that links within it reach."""
+    none = np.iinfo(np.int64).max
+    while True:
+        new_left = np.minimum(left, np.where(linked, right, none).min(1))
+        new_right = np.minimum(right, np.where(linked, new_left[:, None], none).min(0))
+        if (new_left == left).all() and (new_right == right).all():
+            return left, right
+        left, right = new_left, new_right

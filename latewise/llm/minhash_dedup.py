@@ -11,9 +11,10 @@ the full sets.
 
 A posting list may hold a large share of all documents. Its members are first
 compared with the most central one, which joins a group of copies in linear
-work. Only members left outside the list's largest group are then compared
-with all others of the list, so no link between groups is missed and pairs
-within a group are never written out.
+work; lists with the same centre are treated as one. Only members left outside
+the largest group are then compared with all others of the list. They are
+dealt out in blocks, and each pair of blocks reports a spanning set of its
+links, so no link is missed and pairs are never written out.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewise.llm.components import connected_components, stored
+from latewise.llm.components import connected_components, linked_parts, stored
 from latewise.llm.words import mixed, shingles
 from latewise.session import new_run_folder
 
@@ -34,6 +35,7 @@ COORDINATES = 32
 # Chance that a pair at the similarity limit agrees in too few coordinates.
 MISS_CHANCE = 1e-6
 _ROWS = 8192
+BLOCK_ROWS = 512
 
 
 def min_matches(percent: int, coordinates: int = COORDINATES) -> int:
@@ -140,6 +142,49 @@ def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: in
     )
 
 
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many members each set of ``left`` shares with each set of ``right``."""
+    sizes = [len(x) for x in [*left, *right]]
+    _, column, times = np.unique(np.concatenate([*left, *right]), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sizes)), sizes)[times[column] > 1]
+    column = column[times[column] > 1]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(left), len(right)), dtype=np.float32)
+    edges = np.searchsorted(column, np.arange(0, (column[-1] if len(column) else 0) + _ROWS + 1, _ROWS))
+    for number, (start, end) in enumerate(zip(edges, edges[1:])):
+        if end > start:
+            has = np.zeros((len(sizes), _ROWS), dtype=np.float32)
+            has[row[start:end], column[start:end] - number * _ROWS] = 1
+            shared += has[: len(left)] @ has[len(left) :].T
+    return shared
+
+
+def _linked_blocks(percent: int, needed: int):
+    """A link from each outsider and member of a block pair to the smallest document it reaches there."""
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        guests, home = frame[frame["outside"]], frame[~frame["outside"]]
+        out = pd.DataFrame({"a": np.array([], np.int64), "b": np.array([], np.int64)})
+        if not len(guests) or not len(home):
+            return out
+        g_signs, h_signs = np.stack(guests["signature"]), np.stack(home["signature"])
+        matches = sum((g_signs[:, i, None] == h_signs[:, i]).astype(np.int16) for i in range(g_signs.shape[1]))
+        likely = (matches >= needed) & (guests["node"].to_numpy()[:, None] != home["node"].to_numpy())
+        guests, home, likely = guests[likely.any(1)], home[likely.any(0)], likely[likely.any(1)][:, likely.any(0)]
+        if not len(guests):
+            return out
+        g_sets, h_sets = ([np.frombuffer(m, np.uint64) for m in side["members"]] for side in (guests, home))
+        shared = _overlaps(g_sets, h_sets).astype(np.int64)
+        total = np.array([len(x) for x in g_sets])[:, None] + np.array([len(x) for x in h_sets])
+        linked = likely & (100 * shared >= percent * (total - shared))
+        g, h = guests["node"].to_numpy(), home["node"].to_numpy()
+        nodes, parts = np.concatenate([g, h]), np.concatenate(linked_parts(linked, g, h))
+        return pd.DataFrame({"a": nodes[nodes != parts], "b": parts[nodes != parts]})
+
+    return compare
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): its near-duplicate component.
 
@@ -161,41 +206,48 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         ),
         f"{folder}/classes",
     )
-    lists = stored(rare_postings(classes, needed), f"{folder}/lists")
-    centres = lists.groupBy("key").agg(
-        F.max(F.struct("weight", -F.col("node")))["col2"].alias("centre"), F.count("*").alias("n")
-    ).where("n > 1").select("key", (-F.col("centre")).alias("centre"), "n")
-    in_lists = stored(lists.join(centres, "key"), f"{folder}/members")
-    sets = stored(shingle_sets(docs, in_lists.select("node").distinct(), width), f"{folder}/sets")
-
-    ordered = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+    postings = stored(rare_postings(classes, needed), f"{folder}/postings")
+    centres = postings.groupBy("key").agg(
+        F.max(F.struct("weight", "node"))["node"].alias("centre"), F.count("*").alias("n")
+    ).where("n > 1").select("key", "centre")
+    lists = stored(postings.join(centres, "key").where("node <> centre").select("centre", "node").distinct(), f"{folder}/lists")
+    in_lists = lists.select("node").union(lists.select("centre")).distinct()
+    sets = stored(shingle_sets(docs, in_lists, width), f"{folder}/sets")
     first = stored(
-        confirmed(in_lists.where("node <> centre").select(*ordered("node", "centre")), classes, sets, percent, needed),
+        confirmed(lists.select(F.col("centre").alias("a"), F.col("node").alias("b")), classes, sets, percent, needed),
         f"{folder}/first",
     )
+
+    # What the centres did not join: documents outside the largest group of their list.
     groups = connected_components(first).withColumnRenamed("root", "part")
-    open_lists = stored(
-        in_lists.where("n > 2")
-        .join(groups, "node", "left")
-        .select("key", "node", "centre", F.coalesce("part", "node").alias("part")),
-        f"{folder}/open",
+    grouped = stored(
+        lists.join(groups, "node", "left").select("centre", "node", F.coalesce("part", "node").alias("part")), f"{folder}/grouped"
     )
     largest = (
-        open_lists.groupBy("key", "part")
+        grouped.groupBy("centre", "part")
         .agg(F.count("*").alias("n"))
-        .groupBy("key")
-        .agg(F.max(F.struct("n", "part"))["part"].alias("largest"), F.count("*").alias("parts"))
+        .groupBy("centre")
+        .agg(F.max(F.struct("n", "part")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("parts"))
         .where("parts > 1")
+        .select(
+            "centre", F.col("top.part").alias("largest"), F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"),
+            F.ceil((F.col("n") - F.col("top.n")) / BLOCK_ROWS).alias("outside_blocks"),
+        )
+    )
+    every = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+    block = lambda count: F.array(F.pmod(F.xxhash64("node"), F.col(count)))
+    dealt = (
+        grouped.join(largest, "centre")
+        .withColumn("outside", F.explode(F.when(F.col("part") != F.col("largest"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))))
+        .withColumn("block", F.explode(F.when(F.col("outside"), every("blocks")).otherwise(block("blocks"))))
+        .withColumn("outside_block", F.explode(F.when(F.col("outside"), block("outside_blocks")).otherwise(every("outside_blocks"))))
+        .select("centre", "block", "outside_block", "outside", "node")
     )
-    outside = open_lists.join(largest, "key").where("part <> largest and node <> centre")
     second = stored(
-        confirmed(
-            outside.select("key", F.col("node").alias("x"), F.col("part").alias("part_x"))
-            .join(open_lists.where("node <> centre").select("key", F.col("node").alias("y"), "part"), "key")
-            .where("part <> part_x")
-            .select(*ordered("x", "y")),
-            classes, sets, percent, needed,
-        ),
+        dealt.join(classes.select("node", "signature"), "node")
+        .join(sets, "node")
+        .groupBy("centre", "block", "outside_block")
+        .applyInPandas(_linked_blocks(percent, needed), "a long, b long"),
         f"{folder}/second",
     )
     repeated = rows.where("doc_id is not null and set_key is not null").join(

@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewise.llm.tokens import TextEncoder
+from latewise.llm.tokens import text_encoder
 
 
 @dataclass(frozen=True)
@@ -106,7 +106,7 @@ def pack_documents(
         import pyarrow as pa
         from pyspark import TaskContext
 
-        encoder, packer = TextEncoder(tokenizer_path), Packer(limits)
+        encoder, packer = text_encoder(tokenizer_path), Packer(limits)
         first = TaskContext.get().partitionId() << 40
 
         def rows(pieces: Iterator[tuple]) -> pa.RecordBatch:

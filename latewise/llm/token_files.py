@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from latewise.llm.tokens import TextEncoder
+from latewise.llm.tokens import text_encoder
 
 SEGMENT_IDS = 4_000_000
 _SELECT_EVERY = 512
@@ -125,7 +125,7 @@ def write_token_segments(docs: DataFrame, tokenizer_path: str, end_id: int, path
         import pyarrow as pa
         from pyspark import TaskContext
 
-        encoder, part, names = TextEncoder(tokenizer_path), TaskContext.get().partitionId(), ["part", "before", "n_ids", "data"]
+        encoder, part, names = text_encoder(tokenizer_path), TaskContext.get().partitionId(), ["part", "before", "n_ids", "data"]
         held: tuple[list, list] = ([], [])
         size = before = 0
 

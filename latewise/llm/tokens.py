@@ -1,8 +1,9 @@
 """Token ids of whole texts by a ``tokenizers`` vocabulary file.
 
 White space separates most texts into parts that the vocabulary encodes
-independently. Each task remembers the ids of the parts it has met, so only
-new parts go through the tokenizer; the ids equal those of the whole text.
+independently. Each worker process remembers the ids of the parts it has met,
+so only new parts go through the tokenizer; the ids equal those of the whole
+text.
 """
 
 from __future__ import annotations
@@ -10,10 +11,14 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
+from functools import lru_cache
+from typing import Any
 
 import numpy as np
 
-CACHED_PARTS = 400_000
+# Parts in one generation of a worker's memory, which keeps two.
+REMEMBERED_PARTS = 500_000
 _NOT_SINGLE = re.compile(r" (?:\s|\Z)")
 _BEFORE_WORD = re.compile(r"(?= \S)")
 # Latin letters that need no normalisation but lower case, of one letter each.
@@ -23,6 +28,29 @@ _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_CHARS = {b: 0x100 + i for i, b in enumerate(b for b in range(0x100) if b not in _VISIBLE)}
 
 
+class Remembered(dict):
+    """Results of ``learn`` by part. When a generation is full, only parts met again survive the next."""
+
+    def __init__(self, learn: Callable[[str], Any], limit: int = REMEMBERED_PARTS):
+        self._learn, self._limit, self._older = learn, limit, {}
+
+    def __missing__(self, part: str) -> Any:
+        value = self._older.get(part)
+        if value is None:
+            value = self._learn(part)
+        if len(self) >= self._limit:
+            self._older = dict(self)
+            self.clear()
+        self[part] = value
+        return value
+
+
+@lru_cache(maxsize=2)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder for ``path`` that the tasks of a worker process share."""
+    return TextEncoder(path)
+
+
 class TextEncoder:
     """Encodes texts without special tokens added, truncation or padding."""
 
@@ -49,8 +77,8 @@ class TextEncoder:
         # Only these two ways of splitting are known to keep parts independent.
         self._in_parts = model["type"] == "BPE" and not model["dropout"] and (byte_level and not steps or word_level)
         self._spaced, self._fold = (True, str) if byte_level else (False, str.lower)
-        self._first: dict[str, bytes] = {}  # parts without a space before them
-        self._later: dict[str, bytes] = {}
+        self._first = Remembered(lambda part: self._learn(part, False))  # parts without a space before them
+        self._later = Remembered(lambda part: self._learn(part, True))
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
@@ -77,12 +105,5 @@ class TextEncoder:
             rest = [part[1:] for part in rest]
         else:
             head, *rest = text.split(" ")
-        if len(self._later) > CACHED_PARTS:
-            self._later.clear()
-            self._first.clear()
-        later = self._later
-        for part in set(rest).difference(later):
-            later[part] = self._learn(part, True)
-        if head and head not in self._first:
-            self._first[head] = self._learn(head, False)
-        return np.frombuffer((self._first[head] if head else b"") + b"".join(map(later.__getitem__, rest)), self.dtype)
+        first = self._first[head] if head else b""
+        return np.frombuffer(first + b"".join(map(self._later.__getitem__, rest)), self.dtype)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from latewise.llm.components import connected_components, stored
+from latewise.llm.components import connected_components, linked_parts, stored
 from latewise.session import new_run_folder
 
 # The codebooks are fitted on about this many vectors at most.
@@ -122,17 +122,6 @@ def _placed(index: MultiIndex):
     return place
 
 
-def _linked_parts(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For rows and columns of a link matrix the smallest id that links within it reach."""
-    none = np.iinfo(np.int64).max
-    while True:
-        new_left = np.minimum(left, np.where(linked, right, none).min(1))
-        new_right = np.minimum(right, np.where(linked, new_left[:, None], none).min(0))
-        if (new_left == left).all() and (new_right == right).all():
-            return left, right
-        left, right = new_left, new_right
-
-
 def _compared(min_cosine: float):
     """Links between the visitors and members of a block: counts, and one link to the smallest id reached."""
 
@@ -147,7 +136,7 @@ def _compared(min_cosine: float):
             i, j = linked.any(1), linked.any(0)
             if i.any():
                 linked, g, h = linked[i][:, j], g[i], h[j]
-                g_part, h_part = _linked_parts(linked, g, h)
+                g_part, h_part = linked_parts(linked, g, h)
                 out.append(np.stack([g, linked @ home["copies"].to_numpy()[j], g_part]))
                 out.append(np.stack([h, linked.T @ guests["copies"].to_numpy()[i], h_part]))
         return pd.DataFrame(np.concatenate(out, axis=1).T, columns=["node", "n_links", "other"])

@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewise.llm.frames import map_texts
-from latewise.llm.tokens import BYTE_CHARS
+from latewise.llm.tokens import BYTE_CHARS, Remembered
 
 LEXICON_WORDS = 50_000
-# Parts of texts whose ids a task remembers, and words it counts before passing them on.
-REMEMBERED = 300_000
+# Distinct parts of texts that a task counts before it passes their words on.
+COUNTED_PARTS = 300_000
 _VISIBLE_ASCII = re.compile(r"[!-~]+")
 _ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 _LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
@@ -189,7 +189,7 @@ def frequent_words(docs: DataFrame, vocabulary_path: str, n: int = LEXICON_WORDS
         for batch in batches:
             for text in batch["text"]:
                 parts.update((text.as_py() or "").split(" "))
-                if len(parts) > REMEMBERED:
+                if len(parts) > COUNTED_PARTS:
                     yield passed_on()
         yield passed_on()
 
@@ -219,7 +219,6 @@ def encode_words(docs: DataFrame, vocabulary_path: str, lexicon_words: int = LEX
 
     def prepare():
         vocabulary, lexicon = Vocabulary(vocabulary_path), Lexicon(lexicon_data.value)
-        known: dict[str, tuple[int, str, str]] = {}
 
         def learn(part: str) -> tuple[int, str, str]:
             ids: list[int] = []
@@ -227,15 +226,12 @@ def encode_words(docs: DataFrame, vocabulary_path: str, lexicon_words: int = LEX
                 ids += [piece] if isinstance(piece, int) else lexicon.get(piece.encode()) or vocabulary.merged(piece)
             return len(ids), " ".join(map(str, ids)), " ".join(vocabulary.names[i] for i in ids)
 
+        known = Remembered(learn)
+
         def encode(texts: list) -> dict[str, list]:
             out: dict[str, list] = {"n_tokens": [], "token_ids": [], "decoded": []}
             for text in texts:
-                parts = (text or "").split(" ")
-                if len(known) > REMEMBERED:
-                    known.clear()
-                for part in set(parts).difference(known):
-                    known[part] = learn(part)
-                done = [entry for part in parts if (entry := known[part])[0]]
+                done = [entry for entry in map(known.__getitem__, (text or "").split(" ")) if entry[0]]
                 out["n_tokens"].append(sum(entry[0] for entry in done))
                 out["token_ids"].append(" ".join([entry[1] for entry in done]))
                 out["decoded"].append(" ".join([entry[2] for entry in done]))
