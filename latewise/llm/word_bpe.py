@@ -18,6 +18,7 @@ import struct
 import tempfile
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 from pyspark.sql import DataFrame
@@ -33,6 +34,8 @@ _VISIBLE_ASCII = re.compile(r"[!-~]+")
 _ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 _LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
 _HEAD = struct.Struct("<IIII")
+# Longest word, in characters, whose merges are searched one by one.
+_SHORT = 24
 
 
 class Vocabulary:
@@ -47,6 +50,8 @@ class Vocabulary:
         self.ids: dict[str, int] = model["vocab"]
         self.end = model["end_of_word_suffix"]
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
+        self._pairs, self._none = list(self.ranks), len(self.ranks)
+        self._rank = lambda pair, get=self.ranks.get, none=self._none: get(pair, none)
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.names = {i: name for name, i in [*self.ids.items(), *self.special.items()]}
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
@@ -63,6 +68,17 @@ class Vocabulary:
 
     def merged(self, word: str) -> list[int]:
         """The ids of ``word``: its characters, merged in the order of the merges."""
+        if len(word) <= _SHORT:
+            parts = [*word[:-1], word[-1] + self.end]
+            while len(parts) > 1:
+                best = min(map(self._rank, zip(parts, parts[1:])))
+                if best == self._none:
+                    break
+                left, right = self._pairs[best]
+                at = next(i for i in range(len(parts) - 1) if parts[i] == left and parts[i + 1] == right)
+                parts[at : at + 2] = [left + right]
+            return [self.ids[p] for p in parts]
+        # Long words keep the possible merges in a heap, so the time does not grow with the square of the length.
         symbols: list[str | None] = [*word[:-1], word[-1] + self.end]
         after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
         ranks, waiting = self.ranks, []
@@ -173,7 +189,7 @@ def frequent_words(docs: DataFrame, vocabulary_path: str, n: int = LEXICON_WORDS
     def count(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        vocabulary, parts = Vocabulary(vocabulary_path), Counter()
+        vocabulary, parts = _vocabulary(vocabulary_path), Counter()
 
         def passed_on() -> pa.RecordBatch:
             words: Counter = Counter()
@@ -202,6 +218,25 @@ def build_lexicon(words: Iterable[str], vocabulary: Vocabulary) -> bytes:
     return compile_lexicon({word.encode(): vocabulary.merged(word) for word in words})
 
 
+@lru_cache(maxsize=1)
+def _vocabulary(path: str) -> Vocabulary:
+    return Vocabulary(path)
+
+
+@lru_cache(maxsize=1)
+def _known_parts(vocabulary_path: str, lexicon_data: bytes) -> Remembered:
+    """Number of ids, ids and tokens by part of a text, shared by the tasks of a worker process."""
+    vocabulary, lexicon = _vocabulary(vocabulary_path), Lexicon(lexicon_data)
+
+    def learn(part: str) -> tuple[int, str, str]:
+        ids: list[int] = []
+        for piece in vocabulary.pieces(part):
+            ids += [piece] if isinstance(piece, int) else lexicon.get(piece.encode()) or vocabulary.merged(piece)
+        return len(ids), " ".join(map(str, ids)), " ".join([vocabulary.names[i] for i in ids])
+
+    return Remembered(learn)
+
+
 def encode_words(docs: DataFrame, vocabulary_path: str, lexicon_words: int = LEXICON_WORDS) -> DataFrame:
     """``docs`` without text, and with n_tokens, token_ids and decoded.
 
@@ -218,15 +253,7 @@ def encode_words(docs: DataFrame, vocabulary_path: str, lexicon_words: int = LEX
     )
 
     def prepare():
-        vocabulary, lexicon = Vocabulary(vocabulary_path), Lexicon(lexicon_data.value)
-
-        def learn(part: str) -> tuple[int, str, str]:
-            ids: list[int] = []
-            for piece in vocabulary.pieces(part):
-                ids += [piece] if isinstance(piece, int) else lexicon.get(piece.encode()) or vocabulary.merged(piece)
-            return len(ids), " ".join(map(str, ids)), " ".join(vocabulary.names[i] for i in ids)
-
-        known = Remembered(learn)
+        known = _known_parts(vocabulary_path, lexicon_data.value)
 
         def encode(texts: list) -> dict[str, list]:
             out: dict[str, list] = {"n_tokens": [], "token_ids": [], "decoded": []}
