@@ -76,8 +76,11 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
                 {"doc_id": frame["doc_id"], "n_shingles": sizes, "set_key": keys, "signature": signatures}
             )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
-        sketch, "doc_id long, n_shingles long, set_key binary, signature array<long>"
+    # Ids pass through pandas as text: long integers would lose digits beside missing ones.
+    return (
+        docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"))
+        .mapInPandas(sketch, "doc_id string, n_shingles long, set_key binary, signature array<long>")
+        .withColumn("doc_id", F.col("doc_id").cast("long"))
     )
 
 

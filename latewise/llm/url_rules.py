@@ -99,7 +99,8 @@ def judge_urls(urls: DataFrame, rules: DataFrame, id_column: str = "page_id", de
     (host and path) and verdict, one row per row; ids may be null or repeat.
     """
     url = F.col("url").cast("string")
-    parsed = urls.select(F.col(id_column).alias("id"), url_host(url).alias("host"), url_path(url).alias("path"))
+    # Ids pass through pandas as text: long integers would lose digits beside missing ones.
+    parsed = urls.select(F.col(id_column).cast("string").alias("id"), url_host(url).alias("host"), url_path(url).alias("path"))
     rows = parsed.select(
         "id", "host", "path", host_key(F.col("host")).alias("key"), F.lit(None).cast("string").alias("verdict"),
         F.lit(True).alias("is_url"), F.pmod(F.xxhash64("path", "id"), F.lit(1 << 20)).alias("salt"),
@@ -110,19 +111,18 @@ def judge_urls(urls: DataFrame, rules: DataFrame, id_column: str = "page_id", de
     limits = sample[SAMPLED_KEYS :: SAMPLED_KEYS]
     rule_host = F.translate(F.col("host"), _UPPER, _LOWER)
     rule_rows = rules.where("host <> '' and verdict is not null").select(
-        F.lit(None).cast(rows.schema["id"].dataType).alias("id"), rule_host.alias("host"),
+        F.lit(None).cast("string").alias("id"), rule_host.alias("host"),
         F.coalesce("path", F.lit("")).alias("path"), host_key(rule_host).alias("key"), "verdict",
         F.lit(False).alias("is_url"), F.lit(0).cast("long").alias("salt"),
     )
-    id_type = rows.schema["id"].dataType.simpleString()
     return (
         rows.unionByName(rule_rows)
         .mapInPandas(
             _dealt(limits),
-            f"id {id_type}, host string, path string, key string, verdict string, is_url boolean, range long",
+            "id string, host string, path string, key string, verdict string, is_url boolean, range long",
         )
         .repartition(ranges, "range")
         .sortWithinPartitions("range", "key", "is_url")
-        .mapInPandas(_swept(default), f"id {id_type}, host string, path string, rule string, verdict string")
-        .withColumnRenamed("id", id_column)
+        .mapInPandas(_swept(default), "id string, host string, path string, rule string, verdict string")
+        .select(F.col("id").cast(urls.schema[id_column].dataType).alias(id_column), "host", "path", "rule", "verdict")
     )
