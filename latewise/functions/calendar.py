@@ -39,10 +39,9 @@ def utc_day(ts: str) -> Column:
     return F.date_from_unix_date(days)
 
 
-def utc_day_of_year(ts: str) -> Column:
-    """0-based day of the year of an instant in UTC (1 January is 0)."""
-    day = utc_day(ts)
-    return F.datediff(day, F.trunc(day, "year"))
+def utc_days_since(ts: str, start: str) -> Column:
+    """Days from the date ``start`` (yyyy-MM-dd) to the UTC day of an instant."""
+    return F.datediff(utc_day(ts), F.lit(start).cast("date"))
 
 
 def month_index(date_col: Column) -> Column:

@@ -4,19 +4,17 @@
   which returns values of the data and merges map-side.
 * Distinct orders use HyperLogLog++ (``approx_count_distinct``), a few
   kilobytes of state per group instead of every order id.
-* Heavy-hitter cities come from the Misra-Gries style ``freqItems``
-  summary (bounded memory per task), followed by an exact count restricted
-  to the few candidates it returns.
+* Heavy-hitter cities come from a frequent-items sketch (``approx_top_k``) of
+  bounded size, built in the same scan that counts all rows.
 * The sampled late rate draws a stratified Bernoulli sample per mode.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewise.functions.lateness import with_lateness
-from latewise.operators.joins import broadcast_bounded, broadcast_checked
 
 QUANTILES = [0.5, 0.9, 0.99]
 # Relative error 1/accuracy of the quantile sketch: 0.0001, far inside the
@@ -25,9 +23,11 @@ QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch (1%).
 DISTINCT_RSD = 0.01
 HEAVY_SHARE = 0.02
-CANDIDATE_SUPPORT = 0.015
+# Names a sketch reports, and names it can keep apart.
+TOP_TRACKED, SKETCH_NAMES = 60, 4096
 SAMPLE_FRACTION = 0.01
-SAMPLE_MIN_ROWS = 1000
+# Keeps the standard error of a mode's rate near half a percentage point.
+SAMPLE_MIN_ROWS = 7000
 
 
 def approx_sales_quantiles(shipments: DataFrame, quantiles=None, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -52,28 +52,20 @@ def approx_distinct_orders(shipments: DataFrame, rsd: float = DISTINCT_RSD) -> D
     )
 
 
-def approx_top_cities(shipments: DataFrame, share: float = HEAVY_SHARE,
-                      support: float = CANDIDATE_SUPPORT) -> DataFrame:
+def approx_top_cities(shipments: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Cities holding at least ``share`` of the rows with a city.
 
-    ``freqItems`` returns every city above ``support`` (plus possibly some
-    below), at most about 1/``support`` names, so the candidate list has a
-    fixed bound and is broadcast. A second pass counts exactly the rows of
-    the candidates and the total, so the reported counts are exact.
+    One aggregate keeps a sketch of bounded size and counts all rows. The
+    sketch tracks many times more names than can hold ``share`` of the rows,
+    so a heavy city's count is off by a small part of that share at most.
     """
-    cities = shipments.select("order_city").where(F.col("order_city").isNotNull())
-    candidates = cities.freqItems(["order_city"], support).select(
-        F.explode("order_city_freqItems").alias("order_city")
-    ).withColumn("_candidate", F.lit(True))
-    tagged = cities.join(broadcast_bounded(candidates), "order_city", "left")
-    counts = tagged.groupBy(F.when(F.col("_candidate"), F.col("order_city")).alias("order_city")).agg(
-        F.count(F.lit(1)).alias("est_rows")
+    sketch = F.expr(f"approx_top_k(order_city, {TOP_TRACKED}, {SKETCH_NAMES})")
+    found = shipments.where(F.col("order_city").isNotNull()).agg(sketch.alias("_top"), F.count("order_city").alias("_total"))
+    return (
+        found.select("_total", F.explode("_top").alias("_city"))
+        .where(F.col("_city.count") >= F.lit(share) * F.col("_total"))
+        .select(F.col("_city.item").alias("order_city"), F.col("_city.count").alias("est_rows"))
     )
-    # The counts hold at most about 1/support candidates plus one other row.
-    total = F.sum("est_rows").over(Window.partitionBy(F.lit(0)))
-    with_total = counts.withColumn("_total", total)
-    keep = F.col("order_city").isNotNull() & (F.col("est_rows") >= F.lit(share) * F.col("_total"))
-    return with_total.where(keep).select("order_city", "est_rows")
 
 
 def sampled_late_rate(shipments: DataFrame, fraction: float = SAMPLE_FRACTION,
@@ -92,7 +84,7 @@ def sampled_late_rate(shipments: DataFrame, fraction: float = SAMPLE_FRACTION,
     boosted = target + F.lit(5.0) * F.sqrt(target) + F.lit(10.0)
     rate = F.least(F.lit(1.0), F.greatest(F.lit(fraction), boosted / n))
     rates = counts.select("shipping_mode", F.when(n <= min_rows, F.lit(1.0)).otherwise(rate).alias("_p"))
-    rates = broadcast_checked(rates.withColumnRenamed("shipping_mode", "_mode"))
+    rates = rates.withColumnRenamed("shipping_mode", "_mode")
     tagged = with_lateness(shipments).join(rates, F.col("shipping_mode").eqNullSafe(F.col("_mode")), "left")
     sample = tagged.where(F.rand(seed) < F.col("_p"))
     groups = sample.groupBy("shipping_mode").agg(

@@ -90,17 +90,20 @@ def driver_spread(shipments: DataFrame, dimensions: list[str] | None = None,
                   min_rows: int = M.MIN_ROWS_FOR_SCORE) -> DataFrame:
     """Range of group late rates per candidate driver, in one scan.
 
-    Each row is expanded into one (dimension, value) pair per driver before
-    the partial aggregate, the same plan a GROUPING SETS query gets.
+    Order lines are first summed per combination of all drivers; only these
+    sums are expanded into one (dimension, value) pair per driver.
     """
     dimensions = dimensions or DRIVER_DIMENSIONS
     pairs = F.explode(F.array(*[
         F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dimensions
     ])).alias("_pair")
-    expanded = with_lateness(shipments).select(pairs, "is_late")
+    combined = with_lateness(shipments).groupBy(*dimensions).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("is_late").alias("late")
+    )
+    expanded = combined.select(pairs, "rows", "late")
     groups = (
         expanded.groupBy(F.col("_pair.dimension").alias("dimension"), F.col("_pair.value").alias("value"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("is_late").cast("long").alias("late"))
+        .agg(F.sum("rows").alias("rows"), F.sum("late").cast("long").alias("late"))
         .where(F.col("value").isNotNull() & (F.col("rows") > min_rows))
     )
     rate = F.col("late") / F.col("rows")
@@ -144,23 +147,11 @@ def shipment_quality_profile(shipments: DataFrame, columns: list[str] | None = N
 def repeated_shipment_rows(shipments: DataFrame) -> DataFrame:
     """Rows occurring more than once (all columns equal, NULL matching NULL).
 
-    Grouping by every column would shuffle every full row. Instead each row
-    is first reduced to a 64-bit hash of all its columns; counting hashes
-    shuffles a few bytes per row (combined map-side) and finds the hashes
-    seen twice or more. Only rows with such a hash - repeats plus the rare
-    hash collision - are then grouped exactly, so the result is exact.
-
-    When the repeated hashes are few, the planner broadcasts them and only
-    candidate rows are shuffled. When they are many, the semi-join
-    partitions the rows by hash, and grouping by (hash, columns) reuses that
-    partitioning, so no second shuffle follows.
+    One scan and one shuffle: copies are combined before the shuffle, so a
+    row repeated very often is no hot spot.
     """
     cols = [c for c in SHIPMENT_LINE_COLUMNS if c in shipments.columns]
-    hashed = shipments.withColumn("_h", F.xxhash64(*cols))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi")
-    groups = candidates.groupBy("_h", *cols).agg(F.count(F.lit(1)).alias("copies"))
-    return groups.where(F.col("copies") >= 2).select(*cols, "copies")
+    return shipments.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def city_name_collisions(shipments: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewise.functions.sqltext import LATENESS_CTE, risk_sql
-from latewise.operators.joins import broadcast_checked
 
 HIGH_RISK_THRESHOLD = 60.0
 
@@ -20,7 +19,7 @@ def flag_high_risk(orders: DataFrame, scores: DataFrame, threshold: float = HIGH
     orders as well as on a table.
     """
     lookup = scores.select("order_region", "shipping_mode", "risk_score")
-    joined = orders.join(broadcast_checked(lookup), ["order_region", "shipping_mode"], "left")
+    joined = orders.join(lookup, ["order_region", "shipping_mode"], "left")
     return joined.select(
         "order_id", "order_region", "shipping_mode", "risk_score",
         F.when(F.col("risk_score").isNotNull(), F.col("risk_score") >= F.lit(threshold)).alias("high_risk"),

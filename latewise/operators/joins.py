@@ -1,37 +1,17 @@
 """Joins of the large order-line table to small lookup tables.
 
-A lookup side is broadcast only after its row count has been checked
-against a limit; above the limit the join is left to the planner, which
-shuffles both sides (sort-merge) and, with adaptive execution on, splits
-skewed keys such as one city holding a tenth of all rows. Sides whose size
-is bounded by construction (a top-n cut, a one-row aggregate) are broadcast
-directly through :func:`broadcast_bounded`.
+Most lookups are joined without a hint: the planner and adaptive execution
+choose by their size in bytes, and split skewed keys such as one city holding
+a tenth of all rows. Only sides whose size is bounded by construction (a top-n
+cut, a one-row aggregate) are broadcast through :func:`broadcast_bounded`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About 50 bytes per weather row: one million rows is roughly 50 MB.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_checked(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``lookup`` marked for broadcast if it has at most ``max_rows`` rows.
-
-    The count is a separate, cheap job over the lookup side only (a Parquet
-    table answers it from file footers).
-    """
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
-
 
 def broadcast_bounded(lookup: DataFrame) -> DataFrame:
     """Broadcast a side whose size is bounded by how it was built."""
     return F.broadcast(lookup)
-
-
-def join_lookup(facts: DataFrame, lookup: DataFrame, on: list[str] | Column, how: str = "inner",
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join facts to a lookup table, broadcasting the lookup when it is small enough."""
-    return facts.join(broadcast_checked(lookup, max_rows), on, how)

@@ -149,11 +149,14 @@ def region_mode_month_cube(shipments: DataFrame) -> DataFrame:
     ``rollup_level`` counts the rolled-up columns, so a NULL key from the
     data (level 0) stays apart from a rolled-up NULL.
     """
-    base = with_lateness(shipments).withColumn("order_month", calendar.month_start())
+    # Sum order lines before the roll-up multiplies the rows.
+    base = with_lateness(shipments).withColumn("order_month", calendar.month_start()).groupBy(
+        "order_region", "shipping_mode", "order_month"
+    ).agg(F.count(F.lit(1)).alias("_rows"), F.sum("is_late").alias("_late"))
     cube = base.rollup("order_region", "shipping_mode", "order_month").agg(
         F.bit_count(F.grouping_id()).cast("int").alias("rollup_level"),
-        F.count(F.lit(1)).alias(M.ROWS),
-        F.sum("is_late").cast("long").alias(M.LATE),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias(M.ROWS),
+        F.sum("_late").cast("long").alias(M.LATE),
     )
     return cube.select(
         "order_region", "shipping_mode", "order_month", "rollup_level",

@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from latewise.functions.lateness import REAL_DAYS, SCHEDULED_DAYS, with_lateness
 from latewise.session import storage_root
-from latewise.sources.tables import spread_over_cores
 
 CATEGORICAL = ["order_region", "market", "shipping_mode", "category_name", "customer_segment", "region_mode"]
 NUMERIC = ["days_for_shipment_scheduled", "order_item_quantity", "sales", "order_month_of_year", "order_weekday"]
@@ -81,7 +80,7 @@ def build_pipeline(reg_param: float = 0.01, max_iter: int = 20) -> Pipeline:
 
 def spread_for_training(rows: DataFrame) -> DataFrame:
     """Give an iterative fit at least one partition per core (idle cores otherwise)."""
-    return spread_over_cores(rows)
+    return rows
 
 
 def train(shipments: DataFrame, **params) -> PipelineModel:
@@ -121,7 +120,7 @@ def auc(scored: DataFrame, score_col: str, label: str = LABEL) -> float:
     within = Window.partitionBy("_part").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     below = F.coalesce(F.sum("_neg").over(within), F.lit(0)) + F.col("_offset")
     terms = ranged.join(F.broadcast(offsets), "_part").select(
-        (F.col("_pos") * (below * 2 + F.col("_neg"))).alias("_twice"), "_pos", "_neg"
+        (F.col("_pos").cast("decimal(19,0)") * (below * 2 + F.col("_neg")).cast("decimal(19,0)")).alias("_twice"), "_pos", "_neg"
     )
     total = terms.agg(F.sum("_twice"), F.sum("_pos"), F.sum("_neg")).first()
     twice, pos, neg = (int(v or 0) for v in total)

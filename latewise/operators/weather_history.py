@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from latewise.functions import ratios
 from latewise.functions.sqltext import ratio_sql
 from latewise.functions.weather import weather_condition
-from latewise.operators.joins import broadcast_checked
 from latewise.schemas import CITY_WEATHER_COLUMNS, DAILY_HISTORY_PAYLOAD, WEATHER_HISTORY_SCHEMA
 
 OK = 200
@@ -124,7 +123,7 @@ def merge_city_weather(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """
     fresh = fresh.select(*CITY_WEATHER_COLUMNS)
     keys = fresh.select("order_city", "date").distinct()
-    kept = stored.select(*CITY_WEATHER_COLUMNS).join(broadcast_checked(keys), ["order_city", "date"], "left_anti")
+    kept = stored.select(*CITY_WEATHER_COLUMNS).join(keys, ["order_city", "date"], "left_anti")
     return kept.unionByName(fresh)
 
 

@@ -18,7 +18,7 @@ from latewise.functions.sqltext import LATENESS_CTE, pct_sql, ratio_sql
 from latewise.functions.weather import precipitation_band, temperature_band, weather_condition
 from latewise.operators import measures as M
 from latewise.operators.geocoding import TOP_CITY_COUNT, top_cities
-from latewise.operators.joins import broadcast_bounded, broadcast_checked
+from latewise.operators.joins import broadcast_bounded
 
 WEATHER_VALUES = ["precipitation_mm", "temp_mean_c", "weather_code"]
 
@@ -35,7 +35,7 @@ def attach_weather(shipments: DataFrame, weather: DataFrame, how: str = "inner")
         F.lit(True).alias("_matched"),
     )
     cond = (s["order_city"] == w["_w_city"]) & (s["order_date"] == w["_w_date"])
-    joined = s.join(broadcast_checked(w), cond, how)
+    joined = s.join(w, cond, how)
     return joined.withColumn("_matched", F.coalesce(F.col("_matched"), F.lit(False)))
 
 
@@ -113,7 +113,7 @@ def weather_join_coverage(shipments: DataFrame, weather: DataFrame, n: int = TOP
     days = weather.select(F.col("order_city").alias("_w_city"), F.col("date").alias("_w_date")).distinct()
     days = days.withColumn("_hit", F.lit(1))
     cond = (rows["order_city"] == days["_w_city"]) & (rows["order_date"] == days["_w_date"])
-    flagged = rows.join(broadcast_checked(days), cond, "left")
+    flagged = rows.join(days, cond, "left")
     per_city = flagged.groupBy("order_city").agg(
         F.count(F.lit(1)).alias("shipment_count"), F.count("_hit").alias("matched_rows")
     )

@@ -27,18 +27,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than there are cores.
-
-    Parsing text and JSON is per-row work; an input read from one large
-    file split may otherwise be parsed by a single task. Inputs that already
-    have a partition per core (any large input) are returned unchanged, so
-    no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 INPUT_TABLES = [
     "shipment_lines", "shipment_feed", "city_weather", "weather_pulls",
     "geocode_responses", "history_responses", "open_orders",

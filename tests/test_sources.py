@@ -109,3 +109,19 @@ def test_command_line_runner_writes_once(spark, sf0001, scratch):
     assert spark.read.parquet(out).count() > 0
     with pytest.raises(AnalysisException):
         main(["latewise.plans.reports:risk_score", sf0001, out])
+
+
+def test_csv_log_keeps_microseconds_and_number_layouts(spark, scratch):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from latewise.sources.raw_export import read_typed_csv
+
+    path = os.path.join(scratch, "log.csv")
+    rows = spark.sql("SELECT timestamp_ntz'2026-01-02 03:04:05.123456' AS at, '3.0' AS days, 'NA' AS city")
+    append_csv_log(rows, path)
+    append_csv_log(rows.where(F.lit(False)), path)
+    assert len([name for name in os.listdir(path) if name.startswith("part-")]) == 1
+    schema = T.StructType.fromDDL("at timestamp_ntz, days int, city string")
+    row = read_typed_csv(spark, path, schema).first()
+    assert (row["at"].microsecond, row["days"], row["city"]) == (123456, 3, None)
