@@ -16,10 +16,8 @@ import mmap
 import re
 import struct
 import tempfile
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,14 +26,10 @@ from latewise.llm.frames import map_texts
 from latewise.llm.tokens import BYTE_CHARS, Remembered
 
 LEXICON_WORDS = 50_000
-# Distinct parts of texts that a task counts before it passes their words on.
-COUNTED_PARTS = 300_000
 _VISIBLE_ASCII = re.compile(r"[!-~]+")
 _ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
-_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+_LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,]?)")
 _HEAD = struct.Struct("<IIII")
-# Longest word, in characters, whose merges are searched one by one.
-_SHORT = 24
 
 
 class Vocabulary:
@@ -46,60 +40,27 @@ class Vocabulary:
 
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
-        model = settings["model"]
-        self.ids: dict[str, int] = model["vocab"]
-        self.end = model["end_of_word_suffix"]
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
-        self._pairs, self._none = list(self.ranks), len(self.ranks)
-        self._rank = lambda pair, get=self.ranks.get, none=self._none: get(pair, none)
+        ids: dict[str, int] = settings["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
-        self.names = {i: name for name, i in [*self.ids.items(), *self.special.items()]}
+        self.names = {i: name for name, i in [*ids.items(), *self.special.items()]}
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         tokenizer = Tokenizer.from_file(path)
+        self._merge = tokenizer.model.tokenize
         self._normalise, self._split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
 
     def words(self, part: str) -> list[str]:
         """The words of a part of a text, written in the characters of the vocabulary."""
-        if _LATIN_WORD.fullmatch(part):
-            return [part.lower().encode().decode("latin-1").translate(BYTE_CHARS)]
+        latin = _LATIN_WORD.fullmatch(part)
+        if latin:
+            word = latin[1].lower()
+            return [word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARS), *latin[2]]
         if _VISIBLE_ASCII.fullmatch(part):
             return _ASCII_WORDS.findall(part.lower())
         return [word for word, _ in self._split(self._normalise(part))]
 
     def merged(self, word: str) -> list[int]:
-        """The ids of ``word``: its characters, merged in the order of the merges."""
-        if len(word) <= _SHORT:
-            parts = [*word[:-1], word[-1] + self.end]
-            while len(parts) > 1:
-                best = min(map(self._rank, zip(parts, parts[1:])))
-                if best == self._none:
-                    break
-                left, right = self._pairs[best]
-                at = next(i for i in range(len(parts) - 1) if parts[i] == left and parts[i + 1] == right)
-                parts[at : at + 2] = [left + right]
-            return [self.ids[p] for p in parts]
-        # Long words keep the possible merges in a heap, so the time does not grow with the square of the length.
-        symbols: list[str | None] = [*word[:-1], word[-1] + self.end]
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        ranks, waiting = self.ranks, []
-        for at, pair in enumerate(zip(symbols, symbols[1:])):
-            if pair in ranks:
-                waiting.append((ranks[pair], at, pair))
-        heapify(waiting)
-        while waiting:
-            _, at, pair = heappop(waiting)
-            right = after[at]
-            if symbols[at] != pair[0] or right == len(symbols) or symbols[right] != pair[1]:
-                continue  # an earlier merge has used one of the two
-            symbols[at], symbols[right], after[at] = pair[0] + pair[1], None, after[right]
-            if after[at] < len(symbols):
-                before[after[at]] = at
-            for left in (before[at], at):
-                if left >= 0 and after[left] < len(symbols):
-                    pair = (symbols[left], symbols[after[left]])
-                    if pair in ranks:
-                        heappush(waiting, (ranks[pair], left, pair))
-        return [self.ids[s] for s in symbols if s is not None]
+        """The ids of ``word`` by the vocabulary's merges."""
+        return [token.id for token in self._merge(word)]
 
     def pieces(self, part: str) -> Iterator[str | int]:
         """The words of a part, and the ids of special tokens written out in it."""
@@ -173,45 +134,22 @@ class Lexicon:
 
     def get(self, word: bytes) -> list[int] | None:
         """The ids of ``word``, or None if the lexicon does not have it."""
+        find, firsts, labels, skips = self._map.find, self._firsts, self._labels, self._skips
         state, number = self._root, 0
         for i in range(len(word)):
-            first, last = self._firsts[state] >> 1, self._firsts[state + 1] >> 1
-            arc = self._map.find(word[i : i + 1], self._labels + first, self._labels + last) - self._labels
+            arc = find(word[i : i + 1], labels + (firsts[state] >> 1), labels + (firsts[state + 1] >> 1)) - labels
             if arc < 0:
                 return None
-            state, number = self._targets[arc], number + self._skips[arc]
-        return self._ids[self._ends[number] : self._ends[number + 1]].tolist() if self._firsts[state] & 1 else None
+            state, number = self._targets[arc], number + skips[arc]
+        return self._ids[self._ends[number] : self._ends[number + 1]].tolist() if firsts[state] & 1 else None
 
 
-def frequent_words(docs: DataFrame, vocabulary_path: str, n: int = LEXICON_WORDS) -> list[str]:
-    """The ``n`` most frequent words of all texts (ties by word), in the characters of the vocabulary."""
-
-    def count(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        vocabulary, parts = _vocabulary(vocabulary_path), Counter()
-
-        def passed_on() -> pa.RecordBatch:
-            words: Counter = Counter()
-            for part, times in parts.items():
-                for piece in vocabulary.pieces(part):
-                    if isinstance(piece, str):
-                        words[piece] += times
-            parts.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"]
-            )
-
-        for batch in batches:
-            for text in batch["text"]:
-                parts.update((text.as_py() or "").split(" "))
-                if len(parts) > COUNTED_PARTS:
-                    yield passed_on()
-        yield passed_on()
-
-    counts = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "word string, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(n)
-    return [row["word"] for row in top.collect()]
+def frequent_words(docs: DataFrame, vocabulary: Vocabulary, n: int = LEXICON_WORDS) -> list[str]:
+    """The words, in the characters of the vocabulary, of the ``n`` most frequent parts between white space."""
+    parts = docs.select(F.explode(F.split(F.lower(F.translate("text", "\n", " ")), " ")).alias("part"))
+    top = parts.where("part <> ''").groupBy("part").count().orderBy(F.desc("count"), "part").limit(n).collect()
+    words = (piece for row in top for piece in vocabulary.pieces(row["part"]) if isinstance(piece, str))
+    return list(dict.fromkeys(words))
 
 
 def build_lexicon(words: Iterable[str], vocabulary: Vocabulary) -> bytes:
@@ -249,7 +187,7 @@ def encode_words(docs: DataFrame, vocabulary_path: str, lexicon_words: int = LEX
     """
     vocabulary = Vocabulary(vocabulary_path)
     lexicon_data = docs.sparkSession.sparkContext.broadcast(
-        build_lexicon(frequent_words(docs, vocabulary_path, lexicon_words), vocabulary)
+        build_lexicon(frequent_words(docs, vocabulary, lexicon_words), vocabulary)
     )
 
     def prepare():
@@ -258,7 +196,7 @@ def encode_words(docs: DataFrame, vocabulary_path: str, lexicon_words: int = LEX
         def encode(texts: list) -> dict[str, list]:
             out: dict[str, list] = {"n_tokens": [], "token_ids": [], "decoded": []}
             for text in texts:
-                done = [entry for entry in map(known.__getitem__, (text or "").split(" ")) if entry[0]]
+                done = [entry for entry in map(known.__getitem__, (text or "").replace("\n", " ").split(" ")) if entry[0]]
                 out["n_tokens"].append(sum(entry[0] for entry in done))
                 out["token_ids"].append(" ".join([entry[1] for entry in done]))
                 out["decoded"].append(" ".join([entry[2] for entry in done]))
