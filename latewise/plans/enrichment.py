@@ -49,9 +49,7 @@ def build_history_table(store: TableStore, responses: DataFrame) -> DataFrame:
     rejected = store.replace(HISTORY_REJECTS, weather_history.history_payload_rejects(responses)).count()
     if rejected < responses.count():
         return store.replace(HISTORY, weather_history.decode_history(responses))
-    if store.exists(HISTORY):
-        return store.read(HISTORY)
-    return store.spark.createDataFrame([], WEATHER_HISTORY_SCHEMA)
+    return store.read_or_empty(HISTORY, WEATHER_HISTORY_SCHEMA)
 
 
 def merge_history_table(store: TableStore, responses: DataFrame) -> DataFrame:
@@ -61,7 +59,7 @@ def merge_history_table(store: TableStore, responses: DataFrame) -> DataFrame:
     the size check before broadcasting their keys reads file footers only.
     """
     fresh = store.replace(FRESH_HISTORY, weather_history.decode_history(responses).drop("weather_condition"))
-    merged = weather_history.merge_city_weather(store.read(CITY_WEATHER), fresh)
+    merged = weather_history.merge_city_weather(store.read_or_empty(CITY_WEATHER, fresh.schema), fresh)
     return store.replace(CITY_WEATHER, merged)
 
 

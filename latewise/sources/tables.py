@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from latewise.session import new_run_folder
 
@@ -47,13 +48,20 @@ def register_tables(spark: SparkSession, folder: str, names: list[str] | None =
     return registered
 
 
+def is_absent(error: AnalysisException) -> bool:
+    """True when a read failed because the path does not exist or holds no data files."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """True when ``path`` holds a Parquet table; an unreadable one raises its error."""
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if is_absent(error):
+            return False
+        raise
 
 
 class LoadRefused(RuntimeError):
@@ -72,6 +80,10 @@ class TableStore:
         """A store in a fresh folder below the session's storage root."""
         return cls(spark, new_run_folder(spark, job))
 
+    def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
+        """The stored table, or an empty one with ``schema`` when none is stored yet."""
+        return self.read(name) if self.exists(name) else self.spark.createDataFrame([], schema)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

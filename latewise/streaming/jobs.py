@@ -58,14 +58,13 @@ def stream_latest_conditions(spark: SparkSession, landing: str, store: TableStor
     latest = weather_log.latest_conditions(weather_log.valid_observations(stream))
     writer = latest.writeStream.outputMode("complete").foreachBatch(lambda batch, _: store.replace(LATEST, batch))
     run_available(writer, checkpoint)
-    return store.read(LATEST)
+    return store.read_or_empty(LATEST, latest.schema)
 
 
-def _publish_scores(store: TableStore, sums: DataFrame, min_rows: int) -> None:
-    scored = sums.where(sums[M.ROWS] > min_rows).select(
+def _scored(sums: DataFrame, min_rows: int) -> DataFrame:
+    return sums.where(sums[M.ROWS] > min_rows).select(
         *SCORE_KEYS, M.total_shipments(), M.late_pct(), M.avg_delay_days(), M.risk_score()
     )
-    store.replace(SCORES, scored)
 
 
 def stream_risk_scores(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
@@ -79,10 +78,10 @@ def stream_risk_scores(spark: SparkSession, source: str, store: TableStore, chec
     """
     sums = M.summarize(read_stream(spark, source, schema, files_per_batch), SCORE_KEYS)
     writer = sums.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, _: _publish_scores(store, batch, min_rows)
+        lambda batch, _: store.replace(SCORES, _scored(batch, min_rows))
     )
     run_available(writer, checkpoint)
-    table = store.read(SCORES)
+    table = store.read_or_empty(SCORES, _scored(sums, min_rows).schema)
     return M.order_worst_first(table, "risk_score", SCORE_KEYS, measure_nulls_first=True)
 
 
@@ -98,4 +97,4 @@ def stream_open_order_flags(spark: SparkSession, source: str, scores: DataFrame,
     flags = flag_high_risk(read_stream(spark, source, schema, files_per_batch), scores, threshold)
     writer = flags.writeStream.format("parquet").option("path", store.path(FLAGS)).outputMode("append")
     run_available(writer, checkpoint)
-    return store.read(FLAGS)
+    return spark.read.schema(flags.schema).parquet(store.path(FLAGS))

@@ -8,6 +8,7 @@ import pytest
 
 from latewise.operators import geocoding, weather_history, weather_join
 from latewise.plans import enrichment as jobs
+from latewise.sources.tables import TableStore
 from tests.compare import assert_rows_equal, duckdb_rows, spark_rows
 
 CASES = {
@@ -157,3 +158,10 @@ def test_history_build_report_matches_python(spark, sf001):
         row = got[city]
         assert (row.responses, row.accepted, row.days_requested) == (responses, accepted, requested)
         assert (row.days_decoded, row.days_superseded) == (len(set(days)), len(days) - len(set(days)))
+
+
+def test_first_history_merge_needs_no_stored_table(spark, sf0001, tmp_path):
+    responses = spark.read.parquet(f"{sf0001}/history_responses.parquet")
+    store = TableStore(spark, str(tmp_path))
+    merged = jobs.merge_history_table(store, responses)
+    assert merged.count() == merged.select("order_city", "date").distinct().count() > 0

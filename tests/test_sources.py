@@ -125,3 +125,13 @@ def test_csv_log_keeps_microseconds_and_number_layouts(spark, scratch):
     schema = T.StructType.fromDDL("at timestamp_ntz, days int, city string")
     row = read_typed_csv(spark, path, schema).first()
     assert (row["at"].microsecond, row["days"], row["city"]) == (123456, 3, None)
+
+
+def test_unreadable_table_is_not_taken_for_an_absent_one(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    assert not store.exists("log")
+    (tmp_path / "log").mkdir()
+    assert not store.exists("log")
+    (tmp_path / "log" / "part-0.parquet").write_bytes(b"deliberately damaged for this test")
+    with pytest.raises(Exception):
+        store.exists("log")

@@ -83,3 +83,15 @@ def test_open_order_flags_stream_flags_each_order_once(spark, sf001, scratch):
     streams.stream_open_order_flags(spark, landing, scores, store, checkpoint, orders.schema)
     out = streams.stream_open_order_flags(spark, landing, scores, store, checkpoint, orders.schema)
     assert out.count() == orders.count() == out.select("order_id").distinct().count()
+
+
+def test_empty_landing_folders_give_empty_tables(spark, sf0001, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    schema = lambda name: spark.read.parquet(f"{sf0001}/{name}.parquet").schema
+    latest = streams.stream_latest_conditions(spark, landing, store, f"{scratch}/c1", schema("weather_pulls"))
+    scores = streams.stream_risk_scores(spark, landing, store, f"{scratch}/c2", schema("shipment_lines"))
+    flags = streams.stream_open_order_flags(spark, landing, scores, store, f"{scratch}/c3", schema("open_orders"))
+    assert [latest.count(), scores.count(), flags.count()] == [0, 0, 0]
+    assert "risk_score" in scores.columns and "risk_score" in flags.columns
