@@ -3,8 +3,8 @@
 The weather-history jobs store their result in a :class:`TableStore`:
 ``build_history_table`` replaces the history table only when at least one
 payload is accepted, and ``merge_history_table`` upserts re-fetched days
-into the stored table. The ``(spark, data_dir)`` functions run each job in a
-fresh store and return the stored table.
+into the stored table. The ``(spark, data_dir)`` functions run each job in the
+given store, or else in a fresh one, and return the stored table.
 """
 
 from __future__ import annotations
@@ -93,8 +93,8 @@ def order_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoding.order_date_range(_shipments(spark, data_dir))
 
 
-def refresh_top_city_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = TableStore.for_run(spark, "refresh_top_city_geocodes")
+def refresh_top_city_geocodes(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    store = store or TableStore.for_run(spark, "refresh_top_city_geocodes")
     responses = read_table(spark, data_dir, "geocode_responses")
     return refresh_geocode_snapshot(store, _shipments(spark, data_dir), responses)
 
@@ -112,8 +112,8 @@ def weather_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return geocoding.weather_history_requests(_snapshot(spark, data_dir), _shipments(spark, data_dir))
 
 
-def build_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = TableStore.for_run(spark, "build_weather_history")
+def build_weather_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    store = store or TableStore.for_run(spark, "build_weather_history")
     return build_history_table(store, read_table(spark, data_dir, "history_responses"))
 
 
@@ -125,9 +125,10 @@ def history_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_history.history_build_report(read_table(spark, data_dir, "history_responses"))
 
 
-def merge_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = TableStore.for_run(spark, "merge_weather_history")
-    store.replace(CITY_WEATHER, _weather(spark, data_dir).select(*CITY_WEATHER_COLUMNS))
+def merge_weather_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    store = store or TableStore.for_run(spark, "merge_weather_history")
+    if not store.exists(CITY_WEATHER):
+        store.replace(CITY_WEATHER, _weather(spark, data_dir).select(*CITY_WEATHER_COLUMNS))
     return merge_history_table(store, read_table(spark, data_dir, "history_responses"))
 
 

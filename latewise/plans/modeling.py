@@ -9,16 +9,23 @@ and gives each open order a late probability.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewise.operators import risk_model
 from latewise.sources.tables import TableStore, read_table
 
-MODEL = "late_risk_model"
+MODEL = "_models/late_risk_model"
 EVALUATION_SCHEMA = "n_train bigint, n_test bigint, auc double, baseline_auc double"
 
 
+def _store_model(store: TableStore, name: str, model: PipelineModel) -> None:
+    version = store.new_version(name)
+    model.save(version)
+    store.publish(version)
+
+
 def evaluate_model(store: TableStore, shipments: DataFrame, test_from: str = risk_model.TEST_FROM) -> DataFrame:
     labelled = risk_model.labelled_shipments(shipments).where(F.col("order_date_dateorders").isNotNull())
     before = F.col("order_date_dateorders") < F.lit(test_from).cast("timestamp_ntz")
@@ -26,7 +33,7 @@ def evaluate_model(store: TableStore, shipments: DataFrame, test_from: str = ris
     test_rows = labelled.where(~before).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = risk_model.build_pipeline().fit(train_rows)
-        model.write().overwrite().save(store.path(MODEL))
+        _store_model(store, MODEL, model)
         scored = risk_model.late_probability(model, test_rows)
         model_auc = risk_model.auc(scored, "late_probability")
         baseline = risk_model.auc(risk_model.pair_rate_scores(train_rows, test_rows), "baseline_score")
@@ -44,7 +51,7 @@ def score_orders(store: TableStore, shipments: DataFrame, orders: DataFrame) ->
         model = risk_model.build_pipeline().fit(labelled)
     finally:
         labelled.unpersist()
-    model.write().overwrite().save(store.path(f"{MODEL}_all"))
+    _store_model(store, f"{MODEL}_all", model)
     featured = risk_model.order_features(orders, "order_date")
     scored = risk_model.late_probability(model, featured)
     return store.replace("open_order_scores", scored.select("order_id", "late_probability"))
@@ -52,12 +59,12 @@ def score_orders(store: TableStore, shipments: DataFrame, orders: DataFrame) ->
 
 # -- (spark, data_dir) jobs ---------------------------------------------------
 
-def late_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = TableStore.for_run(spark, "late_risk_model")
+def late_risk_model(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    store = store or TableStore.for_run(spark, "late_risk_model")
     return evaluate_model(store, read_table(spark, data_dir, "shipment_lines"))
 
 
-def score_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = TableStore.for_run(spark, "score_open_orders")
+def score_open_orders(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    store = store or TableStore.for_run(spark, "score_open_orders")
     return score_orders(store, read_table(spark, data_dir, "shipment_lines"),
                         read_table(spark, data_dir, "open_orders"))

@@ -21,7 +21,7 @@ def store_scores(store: TableStore, shipments: DataFrame) -> DataFrame:
     return store.replace(SCORES, reports.risk_score(shipments))
 
 
-def flag_high_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = TableStore.for_run(spark, "flag_high_risk")
+def flag_high_risk(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    store = store or TableStore.for_run(spark, "flag_high_risk")
     scores = store_scores(store, read_table(spark, data_dir, "shipment_lines"))
     return flag_orders(read_table(spark, data_dir, "open_orders"), scores)

@@ -1,17 +1,21 @@
 """Named Parquet tables in a folder, and a store for tables the jobs write.
 
 Input tables live in one folder as ``<name>.parquet``. Tables that jobs
-write live in a :class:`TableStore`, a folder below the shared storage root.
-Replacing an existing table first stages the new rows in full and only then
-overwrites the table from the staged copy, so a failure while computing the
-rows never touches the stored table, and Spark never overwrites a path it is
-still reading (as a merge of a table with itself would). A table written
-for the first time is written once, directly.
+write live in a :class:`TableStore`, a folder on shared storage that later
+runs open again.
+
+Replacing a table writes its rows once, to a new version folder, and then
+adds an empty marker file that makes this version the current one. A write
+that fails or is refused leaves no marker, so readers stay with the version
+before, and a job may replace a table that it reads. Earlier versions are
+never deleted here; their clean-up belongs to the storage's retention rules.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,12 +68,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system, through which shared storage is listed and marked."""
+    context = spark.sparkContext
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(context._jsc.hadoopConfiguration())
+
+
+def _names_in(spark: SparkSession, folder: str) -> list[str]:
+    path, files = _hadoop_path(spark, folder)
+    return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+
+
 class LoadRefused(RuntimeError):
     """New rows were refused; the stored table is unchanged."""
 
 
+_VERSIONS, _CURRENT = ".versions", ".current"
+_REFUSED = "a row breaks the declared limits of the table"
+
+
 class TableStore:
-    """Tables written by jobs, each a Parquet folder below ``root``."""
+    """Tables written by jobs, each in a folder of its own below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -85,7 +105,21 @@ class TableStore:
         return self.read(name) if self.exists(name) else self.spark.createDataFrame([], schema)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """Where ``name`` is stored: its current version, or its own folder if it was never replaced."""
+        versions = f"{self.root}/{name}{_VERSIONS}"
+        marked = [file for file in _names_in(self.spark, versions) if file.endswith(_CURRENT)]
+        return f"{versions}/{max(marked).removesuffix(_CURRENT)}" if marked else f"{self.root}/{name}"
+
+    def new_version(self, name: str) -> str:
+        """A path for the next version of ``name``, which :meth:`publish` makes current."""
+        versions = f"{self.root}/{name}{_VERSIONS}"
+        numbers = [int(file.split("-")[0]) for file in _names_in(self.spark, versions) if file.endswith(_CURRENT)]
+        return f"{versions}/{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex}"
+
+    def publish(self, version: str) -> None:
+        """Make the fully written ``version`` the current one."""
+        marker, files = _hadoop_path(self.spark, version + _CURRENT)
+        files.create(marker, False).close()
 
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
@@ -93,40 +127,35 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def register_views(self) -> list[str]:
+        """Register every stored table as a temporary view for SQL; returns their names."""
+        found = {name.removesuffix(_VERSIONS) for name in _names_in(self.spark, self.root)}
+        names = sorted(name for name in found if name.isidentifier() and not name.startswith("_") and self.exists(name))
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+        return names
+
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
                 reject_column: str | None = None) -> DataFrame:
         """Replace table ``name`` with the rows of ``df`` and return the stored table.
 
-        With ``reject_column`` (a boolean column of ``df``, not stored), any
-        row flagged by it refuses the load (:class:`LoadRefused`) and the
-        stored table stays as it was.
-
-        When the table already exists, the rows are first written in full to
-        a staging folder (and checked there); only then is the table
-        overwritten from that copy, so a failure or refusal never touches
-        the old rows, and a job may replace a table it reads. When there is
-        no table yet there is nothing to protect: the rows are checked with
-        one scan of the flag column and written once.
+        With ``reject_column`` (a boolean column of ``df``, not stored), the
+        first row flagged by it stops the write and refuses the load
+        (:class:`LoadRefused`); the stored table stays as it was.
         """
-        if not self.exists(name):
-            if reject_column is not None:
-                self._refuse_if_flagged(name, df.where(F.col(reject_column)).count())
-                df = df.drop(reject_column)
-            self._write(df, self.path(name), "overwrite", partition_by)
-            return self.read(name)
-        staging = self.path(f"_staging_{name}")
-        self._write(df, staging, "overwrite", partition_by)
-        staged = self.spark.read.parquet(staging)
         if reject_column is not None:
-            self._refuse_if_flagged(name, staged.where(F.col(reject_column)).count())
-            staged = staged.drop(reject_column)
-        self._write(staged, self.path(name), "overwrite", partition_by)
-        return self.read(name)
-
-    @staticmethod
-    def _refuse_if_flagged(name: str, rejected: int) -> None:
-        if rejected:
-            raise LoadRefused(f"{rejected} rows break the declared limits of {name}")
+            first = next(column for column in df.columns if column != reject_column)
+            refuse = F.when(F.col(reject_column), F.raise_error(F.lit(_REFUSED)))
+            df = df.withColumn(first, refuse.otherwise(F.col(first))).drop(reject_column)
+        version = self.new_version(name)
+        try:
+            self._write(df, version, "errorifexists", partition_by)
+        except PySparkException as error:
+            if reject_column is not None and _REFUSED in str(error):
+                raise LoadRefused(f"{name}: {_REFUSED}") from error
+            raise
+        self.publish(version)
+        return self.spark.read.parquet(version)
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         self._write(df, self.path(name), "append", partition_by)
