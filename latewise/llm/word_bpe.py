@@ -22,10 +22,13 @@ from functools import lru_cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latewise.llm.components import stored
 from latewise.llm.frames import map_texts
 from latewise.llm.tokens import BYTE_CHARS, Remembered
+from latewise.session import new_run_folder
 
 LEXICON_WORDS = 50_000
+BANDS_PER_DOUBLING = 8
 _VISIBLE_ASCII = re.compile(r"[!-~]+")
 _ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 _LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,]?)")
@@ -145,9 +148,21 @@ class Lexicon:
 
 
 def frequent_words(docs: DataFrame, vocabulary: Vocabulary, n: int = LEXICON_WORDS) -> list[str]:
-    """The words, in the characters of the vocabulary, of the ``n`` most frequent parts between white space."""
+    """The words, in the characters of the vocabulary, of at most ``n`` of the most frequent parts between white space.
+
+    Parts are taken by bands of similar frequency, the highest first, as long
+    as whole bands fit, so that no more than ``n`` parts reach the driver.
+    """
     parts = docs.select(F.explode(F.split(F.lower(F.translate("text", "\n", " ")), " ")).alias("part"))
-    top = parts.where("part <> ''").groupBy("part").count().orderBy(F.desc("count"), "part").limit(n).collect()
+    counts = parts.where("part <> ''").groupBy("part").agg(F.floor(F.log2(F.count("*")) * BANDS_PER_DOUBLING).alias("band"))
+    counts = stored(counts.where("band > 0"), f"{new_run_folder(docs.sparkSession, 'frequent-words')}/parts")
+    lowest, total = None, 0
+    for band, size in counts.groupBy("band").count().orderBy(F.desc("band")).collect():
+        total += size
+        if total > n:
+            break
+        lowest = band
+    top = counts.where(F.col("band") >= lowest).orderBy("part").collect() if lowest is not None else []
     words = (piece for row in top for piece in vocabulary.pieces(row["part"]) if isinstance(piece, str))
     return list(dict.fromkeys(words))
 

@@ -47,9 +47,10 @@ def test_text_encoder_equals_library(tokenizers_dir, name):
         assert encoder.ids(text).tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
-def test_word_encoding_equals_library(odd_docs, tokenizers_dir):
+@pytest.mark.parametrize("lexicon_words", [0, 3, word_bpe.LEXICON_WORDS])
+def test_word_encoding_equals_library(odd_docs, tokenizers_dir, lexicon_words):
     path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
-    library, rows = library_tokenizer(path), word_bpe.encode_words(odd_docs, path, lexicon_words=3).collect()
+    library, rows = library_tokenizer(path), word_bpe.encode_words(odd_docs, path, lexicon_words).collect()
     assert len(rows) == len(ODD_TEXTS)
     for row in rows:
         ids = library.encode(ODD_TEXTS[row.doc_id or 0] or "", add_special_tokens=False).ids
