@@ -11,7 +11,8 @@ one-hot slot, and the region x mode pair is crossed so the model can learn
 every pair's own rate - the same information the region-mode risk score
 uses - with L2 regularisation damping the weaker features. The model is a
 Spark ML pipeline (string indexing, one-hot encoding, logistic regression),
-trained with distributed gradient aggregation.
+trained with distributed gradient aggregation on weighted groups of equal
+features. Sales enter by doubling (rounded log2), which keeps the groups few.
 
 Model quality is measured as the area under the ROC curve on later months,
 with tied scores counting half; the baseline scores each test order by the
@@ -34,6 +35,7 @@ CATEGORICAL = ["order_region", "market", "shipping_mode", "category_name", "cust
 NUMERIC = ["days_for_shipment_scheduled", "order_item_quantity", "sales", "order_month_of_year", "order_weekday"]
 TEST_FROM = "2017-07-01"
 LABEL = "is_late"
+WEIGHT = "weight"
 
 
 def order_features(df: DataFrame, order_ts: str) -> DataFrame:
@@ -45,7 +47,7 @@ def order_features(df: DataFrame, order_ts: str) -> DataFrame:
     numeric = {
         "days_for_shipment_scheduled": col("days_for_shipment_scheduled", "int").cast("double"),
         "order_item_quantity": col("order_item_quantity", "int").cast("double"),
-        "sales": col("sales", "double").cast("double"),
+        "sales": F.round(F.log2(F.greatest(col("sales", "double").cast("double"), F.lit(0.0)) + 1)),
         "order_month_of_year": F.month(day).cast("double"),
         "order_weekday": (F.weekday(day) + 1).cast("double"),
     }
@@ -73,18 +75,23 @@ def build_pipeline(reg_param: float = 0.01, max_iter: int = 20) -> Pipeline:
         StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep", dropLast=False),
         VectorAssembler(inputCols=encoded + numeric, outputCol="features", handleInvalid="keep"),
-        LogisticRegression(featuresCol="features", labelCol=LABEL, regParam=reg_param,
+        LogisticRegression(featuresCol="features", labelCol=LABEL, weightCol=WEIGHT, regParam=reg_param,
                            maxIter=max_iter, standardization=True),
     ])
 
 
-def spread_for_training(rows: DataFrame) -> DataFrame:
-    """Give an iterative fit at least one partition per core (idle cores otherwise)."""
-    return rows
+def feature_groups(rows: DataFrame) -> DataFrame:
+    """One row per distinct features and label, with its number of rows as ``weight``.
+
+    A fit on the weighted groups equals one on all rows, but its input is
+    bounded by the combinations of features instead of growing with the rows.
+    """
+    columns = [*CATEGORICAL, *NUMERIC, *(f"{name}_missing" for name in NUMERIC), LABEL]
+    return rows.groupBy(*columns).agg(F.count("*").cast("double").alias(WEIGHT))
 
 
 def train(shipments: DataFrame, **params) -> PipelineModel:
-    return build_pipeline(**params).fit(spread_for_training(labelled_shipments(shipments)))
+    return build_pipeline(**params).fit(feature_groups(labelled_shipments(shipments)))
 
 
 def late_probability(model: PipelineModel, featured: DataFrame) -> DataFrame:
@@ -127,16 +134,17 @@ def auc(scored: DataFrame, score_col: str, label: str = LABEL) -> float:
     return twice / (2 * pos * neg) if pos and neg else float("nan")
 
 
-def pair_rate_scores(train_rows: DataFrame, test_rows: DataFrame) -> DataFrame:
-    """Score test rows by the training late rate of their (region, mode).
+def pair_rate_scores(groups: DataFrame, test_rows: DataFrame) -> DataFrame:
+    """Score test rows by the late rate of their (region, mode) in the weighted training ``groups``.
 
     Unseen pairs and NULL keys get the overall training rate. The rates
     table has one row per pair seen in training and is joined after the
     planner has checked its size.
     """
     keys = ["order_region", "shipping_mode"]
-    rates = train_rows.groupBy(*keys).agg(F.avg(LABEL).alias("_pair_rate"))
-    overall = train_rows.agg(F.avg(LABEL).alias("_overall")).withColumn("_one", F.lit(1))
+    late_rate = F.try_divide(F.sum(F.col(LABEL) * F.col(WEIGHT)), F.sum(WEIGHT))
+    rates = groups.groupBy(*keys).agg(late_rate.alias("_pair_rate"))
+    overall = groups.agg(late_rate.alias("_overall")).withColumn("_one", F.lit(1))
     scored = test_rows.join(rates, keys, "left").withColumn("_one", F.lit(1))
     scored = scored.join(F.broadcast(overall), "_one")  # a global aggregate: one row
     return scored.withColumn("baseline_score", F.coalesce("_pair_rate", "_overall"))

@@ -29,28 +29,28 @@ def _store_model(store: TableStore, name: str, model: PipelineModel) -> None:
 def evaluate_model(store: TableStore, shipments: DataFrame, test_from: str = risk_model.TEST_FROM) -> DataFrame:
     labelled = risk_model.labelled_shipments(shipments).where(F.col("order_date_dateorders").isNotNull())
     before = F.col("order_date_dateorders") < F.lit(test_from).cast("timestamp_ntz")
-    train_rows = risk_model.spread_for_training(labelled.where(before)).persist(StorageLevel.MEMORY_AND_DISK)
+    groups = risk_model.feature_groups(labelled.where(before)).persist(StorageLevel.MEMORY_AND_DISK)
     test_rows = labelled.where(~before).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = risk_model.build_pipeline().fit(train_rows)
+        model = risk_model.build_pipeline().fit(groups)
         _store_model(store, MODEL, model)
         scored = risk_model.late_probability(model, test_rows)
         model_auc = risk_model.auc(scored, "late_probability")
-        baseline = risk_model.auc(risk_model.pair_rate_scores(train_rows, test_rows), "baseline_score")
-        n_train, n_test = train_rows.count(), test_rows.count()
+        baseline = risk_model.auc(risk_model.pair_rate_scores(groups, test_rows), "baseline_score")
+        n_train, n_test = int(groups.agg(F.sum(risk_model.WEIGHT)).first()[0]), test_rows.count()
     finally:
-        train_rows.unpersist()
+        groups.unpersist()
         test_rows.unpersist()
     return store.spark.createDataFrame([(n_train, n_test, model_auc, baseline)], EVALUATION_SCHEMA)
 
 
 def score_orders(store: TableStore, shipments: DataFrame, orders: DataFrame) -> DataFrame:
-    labelled = risk_model.spread_for_training(risk_model.labelled_shipments(shipments))
-    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    groups = risk_model.feature_groups(risk_model.labelled_shipments(shipments))
+    groups = groups.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = risk_model.build_pipeline().fit(labelled)
+        model = risk_model.build_pipeline().fit(groups)
     finally:
-        labelled.unpersist()
+        groups.unpersist()
     _store_model(store, f"{MODEL}_all", model)
     featured = risk_model.order_features(orders, "order_date")
     scored = risk_model.late_probability(model, featured)
