@@ -1,16 +1,17 @@
 """Finding credentials in text, with an estimate of how hard they are to guess.
 
 Three patterns find assignments of passwords and keys, access key ids and long
-hexadecimal strings. Values that stand in other credential contexts ("pwd",
-"passphrase", "credential" and the like) are judged by guess cost: the value is
-cut into known words, dates, repeats, keyboard walks and brute-force spans
-such that the number of guesses is smallest. A value that still takes many
-guesses is reported as well; "pwd: see below" is not.
+hexadecimal strings. The whole value after a credential name ("password",
+"pwd", "token" and the like, also behind a prefix such as "db_") is judged by
+guess cost as well: it is cut into known words, dates, repeats, keyboard walks
+and brute-force spans such that the number of guesses is smallest. A value that
+still takes many guesses is reported, symbols included; "pwd: see below" is not.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from math import log2
 
@@ -24,10 +25,15 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-# Contexts whose values are reported only when they are hard to guess.
+# Names whose values are reported, in full, when they are hard to guess.
+_OTHER_NAMES = "pwd|passphrase|passcode|credentials?|private_?key|auth|bearer"
+_NAMES = f"password|passwd|secret|token|api_?key|{_OTHER_NAMES}"
+# Printable ASCII but for quotes, and letters of the alphabets that have capitals.
+_PLAIN = "!#-&(-~À-ɏͰ-ӿ"
+# A quote belongs to a value unless what follows shows that it closes one.
+_VALUE = rf"((?:[{_PLAIN}]|[\"'](?![,;:.)\]}}>/<\\|&])(?=[{_PLAIN}\"'])){{8,128}}+)"
 CONTEXT = re.compile(
-    r"\b(?:pwd|passphrase|passcode|credentials?|private_?key|auth|bearer)\b[\"']?(?:\x20*[:=]\x20*|\x20)[\"']?([!-&(-~]{8,128})",
-    re.ASCII | re.IGNORECASE,
+    rf"(?:(?:{_NAMES})[\"']?\x20*[:=]\x20*|(?<![^\W_])(?:{_OTHER_NAMES})[\"']?\x20)[\"']?{_VALUE}", re.ASCII | re.IGNORECASE
 )
 KINDS = ["assign", "access", "hex", "guess"]
 MIN_GUESS_BITS = 40.0
@@ -93,6 +99,17 @@ def guess_bits(value: str) -> float:
     return cost[n]
 
 
+def _hard_values(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of the values after credential names that are hard to guess."""
+    at = 0
+    while match := CONTEXT.search(text, at):
+        start, end = match.span(1)
+        hard = guess_bits(match[1]) >= MIN_GUESS_BITS
+        if hard:
+            yield start, end
+        at = end if hard else start  # what looked like a value may be the next name
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each secret in ``text``, in code points, by start and kind.
 
@@ -103,7 +120,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    found += [("guess", *m.span(1)) for m in CONTEXT.finditer(text) if guess_bits(m[1]) >= MIN_GUESS_BITS]
+    found += [("guess", *span) for span in _hard_values(text)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

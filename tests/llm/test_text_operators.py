@@ -123,6 +123,18 @@ def test_secrets_and_redaction(spark):
     assert secret_scan.redact(None) is None
 
 
+@pytest.mark.parametrize("text, left", [  # credentials made up for the test
+    ("password: k#9Lm!2xQ$v8 end", "password: [secret] end"),
+    ("password=Winter2024!x#Q end", "[secret] end"),
+    ("DB_PWD=k#9Lm!2xQ$v8", "DB_PWD=[secret]"),
+    ("smtp_pwd: k#9Lm!2xQ$v8", "smtp_pwd: [secret]"),
+    ("""{"db_password":"k#9'Lm!2xQ$v8","port":1}""", """{"db_password":"[secret]","port":1}"""),
+    ("credentials: password: k#9Lm!2xQ$v8", "credentials: password: [secret]"),
+])
+def test_whole_values_after_credential_names_are_replaced(text, left):
+    assert secret_scan.redact(text) == left
+
+
 def test_guess_cost_prefers_the_cheapest_segments():
     bits = secret_scan.guess_bits
     assert bits("password") < bits("password2019") < bits("kX9$vLq2!mZr")
