@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from math import log2
 
 from pyspark.sql import DataFrame
@@ -31,7 +30,7 @@ _NAMES = f"password|passwd|secret|token|api_?key|{_OTHER_NAMES}"
 # Printable ASCII but for quotes, and letters of the alphabets that have capitals.
 _PLAIN = "!#-&(-~À-ɏͰ-ӿ"
 # A quote belongs to a value unless what follows shows that it closes one.
-_VALUE = rf"((?:[{_PLAIN}]|[\"'](?![,;:.)\]}}>/<\\|&])(?=[{_PLAIN}\"'])){{8,128}}+)"
+_VALUE = rf"((?:[{_PLAIN}]|[\"'](?![,;:.)\]}}>/<\\|&])(?=[{_PLAIN}\"'])){{8,}}+)"
 CONTEXT = re.compile(
     rf"(?:(?:{_NAMES})[\"']?\x20*[:=]\x20*|(?<![^\W_])(?:{_OTHER_NAMES})[\"']?\x20)[\"']?{_VALUE}", re.ASCII | re.IGNORECASE
 )
@@ -71,7 +70,6 @@ def _character_bits(value: str) -> float:
     return log2(max(2, size))
 
 
-@lru_cache(maxsize=65_536)
 def guess_bits(value: str) -> float:
     """The logarithm of the guesses that the cheapest segmentation of ``value`` takes."""
     folded, single, n = value.lower(), _character_bits(value), len(value)

@@ -135,6 +135,13 @@ def test_whole_values_after_credential_names_are_replaced(text, left):
     assert secret_scan.redact(text) == left
 
 
+def test_long_values_are_replaced_to_their_end():
+    pick = random.Random(4)  # a token made up for the test
+    token = ".".join("".join(pick.choices("abcdefghijkXYZ0123456789_-", k=k)) for k in (40, 400, 90))
+    assert secret_scan.redact(f"Authorization: Bearer {token} end") == "Authorization: Bearer [secret] end"
+    assert secret_scan.redact(f"pwd='{token}'") == "pwd='[secret]'"
+
+
 def test_guess_cost_prefers_the_cheapest_segments():
     bits = secret_scan.guess_bits
     assert bits("password") < bits("password2019") < bits("kX9$vLq2!mZr")
