@@ -142,6 +142,17 @@ def test_long_values_are_replaced_to_their_end():
     assert secret_scan.redact(f"pwd='{token}'") == "pwd='[secret]'"
 
 
+def test_prose_after_credential_names_stays(spark):
+    # The credentials are made up for the test; the second one has many copies.
+    texts = [
+        "The credentials committee met.", "auth middleware", "a bearer certificate, then", "Each certificate has an interoperability statement.",
+        "auth: interoperability", "Bearer kXvLqmZrTyUiWq",
+    ] + ["pwd: kqxvzjwpfhtgb"] * 20
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    left = [row.text for row in secret_scan.redact_secrets(docs).orderBy("doc_id").collect()]
+    assert left == [*texts[:5], "Bearer [secret]"] + ["pwd: [secret]"] * 20
+
+
 def test_guess_cost_prefers_the_cheapest_segments():
     bits = secret_scan.guess_bits
     assert bits("password") < bits("password2019") < bits("kX9$vLq2!mZr")
