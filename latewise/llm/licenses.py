@@ -1,19 +1,21 @@
 """Licence notices in text, found by diagonal voting.
 
-All runs of up to three words of a text are hashed and joined with the runs of
-the known notices. A hit at word ``p`` of the text and word ``t`` of a notice
-votes for the diagonal ``p - t``, where the notice would begin. Neighbouring
-diagonals are merged, which bridges words that were added or left out, and a
-merged span counts if it holds most of the notice. Short phrases count only
-where all of their words stand together.
+Short runs of words of a text are hashed and looked up among those of the known
+notices. A hit at word ``p`` of the text and word ``t`` of a notice votes for
+the diagonal ``p - t``, where the notice would begin. Neighbouring diagonals are
+merged, which bridges words that were added or left out, and propose a span. It
+counts if most words of the notice stand in it in their order, so a changed word
+costs no more than itself. Short phrases count only where all of their words
+stand together.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewise.llm.frames import map_texts
@@ -27,20 +29,24 @@ MIN_COVERAGE = 0.8
 
 @dataclass(frozen=True)
 class Notice:
-    """Wording that stands for a licence; an exact one must be there word for word."""
+    """Wording that stands for a licence; an exact one must be there word for word.
+
+    The words in ``key`` must not be missing: they tell a notice from similar ones.
+    """
 
     label: str
     text: str
     exact: bool = False
+    key: str = ""
 
 
 NOTICES = [
     Notice("cc-by", "cc by", exact=True),
     Notice("gpl", "general public license", exact=True),
     Notice("reserved", "all rights reserved", exact=True),
-    Notice("apache-2.0", "licensed under the apache license version 2 0"),
-    Notice("cc-by-nc", "licensed under cc by nc"),
-    Notice("cc-by-sa", "licensed under cc by sa"),
+    Notice("apache-2.0", "licensed under the apache license version 2 0", key="apache 2"),
+    Notice("cc-by-nc", "licensed under cc by nc", key="nc"),
+    Notice("cc-by-sa", "licensed under cc by sa", key="sa"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     Notice("gpl-notice", "this program is free software you can redistribute it and or modify it under the terms of the"),
@@ -55,15 +61,35 @@ def license_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().translate(_WORD_BYTES).split()
 
 
-def _notice_runs(spark: SparkSession, notices: list[Notice]) -> tuple[DataFrame, np.ndarray]:
-    """(run, notice, label, exact, offset, n_runs) for all notices, and the distinct runs."""
-    rows = []
-    for number, notice in enumerate(notices):
-        words = license_words(notice.text)
-        found = runs(hashed(words), min(RUN_WORDS, len(words))).view(np.int64).tolist() if words else []
-        rows += [(r, number, notice.label, notice.exact, offset, len(found)) for offset, r in enumerate(found)]
-    schema = "run long, notice int, label string, exact boolean, offset int, n_runs int"
-    return spark.createDataFrame(rows, schema), np.unique(np.array([r[0] for r in rows], dtype=np.int64))
+class Wording:
+    """The hashed words of a notice, ready to be aligned with those of a text."""
+
+    def __init__(self, notice: Notice):
+        self.notice, self.words = notice, hashed(license_words(notice.text))
+        n = len(self.words)
+        # Half of a short notice at most, so that a changed word leaves a run whole.
+        self.runs = runs(self.words, min(RUN_WORDS, n if notice.exact else max(1, n // 2))).tolist() if n else []
+        self._bits: dict[int, int] = defaultdict(int)
+        for at, word in enumerate(self.words.tolist()):
+            self._bits[word] |= 1 << at
+        self._key = [self._bits.get(word, 0) for word in hashed(license_words(notice.key)).tolist()]
+
+    def share(self, words: np.ndarray) -> float:
+        """The share of the notice's words in the longest common subsequence with ``words``; 0 if a key word is not in it."""
+        everything = left = (1 << len(self.words)) - 1
+        for word in words.tolist():
+            met = left & self._bits.get(word, 0)
+            left = ((left + met) | (left - met)) & everything
+        aligned = everything & ~left
+        return aligned.bit_count() / len(self.words) if all(aligned & bits for bits in self._key) else 0.0
+
+    def best_share(self, words: np.ndarray, diagonals: list[int]) -> float:
+        """The largest share in a span that merged ``diagonals`` propose in the text ``words``."""
+        of_text, best = np.unique(diagonals), 0.0
+        for span in np.split(of_text, np.flatnonzero(np.diff(of_text) > MAX_SHIFT) + 1):
+            start, end = span[0] - MAX_SHIFT, span[-1] + len(self.words) + MAX_SHIFT
+            best = max(best, self.share(words[max(0, start) : end]))
+        return best
 
 
 def scan_licenses(docs: DataFrame, notices: list[Notice] = NOTICES) -> DataFrame:
@@ -77,55 +103,42 @@ def scan_licenses(docs: DataFrame, notices: list[Notice] = NOTICES) -> DataFrame
     repeat; other columns are ignored. ``notices`` are few by nature and are
     sent to every executor.
     """
-    known, wanted = _notice_runs(docs.sparkSession, notices)
 
-    def scan(texts: list) -> dict[str, list]:
-        out: dict[str, list] = {"n_words": [], "hits": []}
-        for text in texts:
-            words = hashed(license_words(text))
-            hits = []
+    def prepare():
+        wordings = [Wording(notice) for notice in notices]
+        places = defaultdict(list)
+        for wording in wordings:
+            for offset, run in enumerate(wording.runs):
+                places[run].append((wording, offset))
+        wanted = np.array(list(places), dtype=np.uint64)
+
+        def found_in(text: str | None) -> tuple:
+            words, votes = hashed(license_words(text)), defaultdict(list)
             for size in range(1, RUN_WORDS + 1):
-                of_text = runs(words, size).view(np.int64)
-                # A run that no notice has would be dropped by the join.
-                at = np.flatnonzero(np.isin(of_text, wanted)) if len(wanted) else []
-                hits += [{"position": int(p), "run": int(of_text[p])} for p in at]
-            out["n_words"].append(len(words))
-            out["hits"].append(hits)
-        return out
-
-    rows = map_texts(
+                of_text = runs(words, size)
+                for position in np.flatnonzero(np.isin(of_text, wanted)).tolist():
+                    for wording, offset in places[int(of_text[position])]:
+                        votes[wording].append(position - offset)
+            begins, base, labels, score = [], set(), set(), 0.0
+            for wording, diagonals in votes.items():
+                label = wording.notice.label
+                if wording.notice.exact:
+                    whole = [d for d, n in Counter(diagonals).items() if n == len(wording.runs)]
+                    begins += whole
+                    base |= {label} if whole else set()
+                    share = float(bool(whole))
+                else:
+                    share = wording.best_share(words, diagonals)
+                labels |= {label} if share >= MIN_COVERAGE else set()
+                score = max(score, share)
+            first, last = (min(begins), max(begins)) if begins else (None, None)
+            return len(words), len(begins), first, last, ",".join(sorted(base)), ",".join(sorted(labels)), score
+
+        names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
+        return lambda texts: dict(zip(names, zip(*map(found_in, texts)))) if texts else dict.fromkeys(names, [])
+
+    return map_texts(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"),
-        "n_words long, hits array<struct<position:long,run:long>>", lambda: scan, ["doc_id"],
-    ).withColumn("row", F.monotonically_increasing_id())
-    row = ["row", "doc_id", "n_words"]
-    votes = (
-        rows.select(*row, F.explode_outer("hits").alias("hit"))
-        .select(*row, "hit.position", "hit.run")
-        .join(F.broadcast(known), "run", "left")
-        .groupBy(*row, "notice", "label", "exact", "n_runs", (F.col("position") - F.col("offset")).alias("diagonal"))
-        .agg(F.collect_set("offset").alias("offsets"))
-    )
-    along = Window.partitionBy("row", "notice").orderBy("diagonal")
-    starts = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > MAX_SHIFT, F.lit(True)) | F.col("exact")
-    place = F.when(F.col("exact") & (F.size("offsets") == F.col("n_runs")), F.col("diagonal"))
-    spans = (
-        votes.withColumn("starts", starts.cast("int"))
-        .withColumn("span", F.sum("starts").over(along))
-        .groupBy(*row, "notice", "label", "exact", "n_runs", "span")
-        .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("offsets")))).alias("found"),
-            F.count(place).alias("places"), F.min(place).alias("first"), F.max(place).alias("last"),
-        )
-        .withColumn("share", F.col("found") / F.col("n_runs"))
-    )
-    joined = lambda condition: F.array_join(F.sort_array(F.collect_set(F.when(condition, F.col("label")))), ",")
-    verified = F.when(F.col("exact"), F.col("places") > 0).otherwise(F.col("share") >= MIN_COVERAGE)
-    return (
-        spans.groupBy(*row)
-        .agg(
-            F.sum("places").alias("n_base"), F.min("first").alias("first_word"), F.max("last").alias("last_word"),
-            joined(F.col("places") > 0).alias("base_labels"), joined(verified).alias("labels"),
-            F.coalesce(F.max("share"), F.lit(0.0)).alias("score"),
-        )
-        .drop("row")
+        "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double",
+        prepare, ["doc_id"],
     )

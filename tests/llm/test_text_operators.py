@@ -165,7 +165,21 @@ def test_licenses(spark):
     rows = {(r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for r in licenses.scan_licenses(docs).collect()}
     assert (8, 2, 0, 3, "cc-by,reserved", "cc-by,reserved") in rows
     assert (4, 0, None, None, "", "") in rows and (0, 0, None, None, "", "") in rows
-    assert any(r[0] == 9 and r[4] == "" for r in rows)
+    assert any(r[0] == 9 and r[4] == "" and r[5] == "apache-2.0" for r in rows)
+
+
+def test_edited_license_notices_keep_their_label(spark):
+    labels = {
+        "Licensed under the Apache License 2.0": "apache-2.0",
+        "Licensed under the MIT License, Version 2.0": "",
+        "Licensed under the Apache License, Version 1.1": "",
+        "Licensed under a CC BY-SA 4.0": "cc-by,cc-by-sa",
+        "Permission is hereby granted, free of charge, to every person obtaining a copy of this software": "mit",
+        "Redistribution and use in source and binary form, with or without modification, are permitted": "bsd",
+        "Redistribution and use in source or in binary forms": "",
+    }
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(labels)], "doc_id long, text string")
+    assert [r.labels for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()] == list(labels.values())
 
 
 def test_toxicity_on_held_out_documents(spark):
