@@ -16,6 +16,8 @@ from latewise.llm.components import stored
 from latewise.session import new_run_folder
 from latewise.sources.tables import read_table
 
+ROW = "_row"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the toxicity classifier rejects."""
@@ -30,9 +32,18 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one of each group of near duplicates."""
-    groups = minhash_dedup.near_duplicates(docs)
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates: the one with the smallest doc_id.
+
+    Rows are told apart by a key of their own, since a doc_id may repeat or be missing.
+    """
+    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), f"{new_run_folder(spark, 'keyed')}/rows")
+    groups = minhash_dedup.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    others = groups.where("not kept").select(F.col("doc_id").alias(ROW), "component_id")
+    members = others.union(others.select("component_id", "component_id").distinct())
+    members = stored(members.join(rows.select(ROW, "doc_id"), ROW), f"{new_run_folder(spark, 'keyed')}/members")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    kept = members.groupBy("component_id").agg(F.min(order)[ROW].alias(ROW))
+    return rows.join(members.join(kept, ROW, "left_anti").select(ROW), ROW, "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
