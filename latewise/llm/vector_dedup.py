@@ -144,6 +144,38 @@ def _compared(min_cosine: float):
     return compare
 
 
+def _links(classes: DataFrame, n: int, min_cosine: float, recall: float, path: str) -> DataFrame:
+    """(node, n_links, other) for the links among ``n`` distinct vectors of one length, stored in ``path``."""
+    share = min(1.0, SAMPLE_ROWS / n)
+    sample = classes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < max(1, int(share * 1_000_000)))
+    fitted_on = sample.select("v").toPandas()["v"]
+    fitted_on = fitted_on if len(fitted_on) else classes.select("v").limit(1_000).toPandas()["v"]
+    codewords = int(np.clip(np.sqrt(n / ROWS_PER_CELL), 1, MAX_CODEWORDS))
+    index = MultiIndex.fit(unit_rows(fitted_on), codewords, min_cosine, recall)
+    schema = StructType([*classes.schema.fields])
+    placed = classes.mapInPandas(
+        _placed(index), schema.add("cell", "long").add("visitor", "boolean").add("own", "long")
+    )
+    # At most one row for each cell of the grid.
+    blocks = placed.groupBy("cell").agg(
+        F.ceil(F.count_if(~F.col("visitor")) / BLOCK_ROWS).alias("home"),
+        F.ceil(F.count_if("visitor") / BLOCK_ROWS).alias("guests"),
+    ).where("home > 0")
+    block = lambda count: F.pmod(F.xxhash64("node"), F.col(count))
+    every = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+    dealt = (
+        placed.join(blocks, "cell")
+        .withColumn("home_block", F.explode(F.when(F.col("visitor"), every("home")).otherwise(F.array(block("home")))))
+        .withColumn("guest_block", F.explode(F.when(F.col("visitor"), F.array(block("guests"))).otherwise(every("guests"))))
+    )
+    return stored(
+        dealt.groupBy("cell", "home_block", "guest_block").applyInPandas(
+            _compared(min_cosine), "node long, n_links long, other long"
+        ),
+        path,
+    )
+
+
 def near_vectors(
     vectors: DataFrame,
     id_column: str = "vec_id",
@@ -156,10 +188,10 @@ def near_vectors(
     Returns the id column, n_links (other rows with a cosine of at least
     ``min_cosine``), component_id (the smallest id reachable by links, itself
     included) and kept (id = component_id). A vector that is null, zero, empty
-    or holds null or non-finite components links with nothing; so does one
-    whose length differs from the most common length, or that has no id (its
-    component_id is null and it is kept). Rows that repeat an id share their
-    links. Other columns are ignored.
+    or holds null or non-finite components links with nothing; so does one that
+    has no id (its component_id is null and it is kept). Vectors of different
+    lengths are not linked. Rows that repeat an id share their links. Other
+    columns are ignored.
     """
     folder = new_run_folder(vectors.sparkSession, "near-vectors")
     v = F.col(vector_column)
@@ -168,44 +200,16 @@ def near_vectors(
     )
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.when(usable, v).alias("v"))
     comparable = rows.where("id is not null and v is not null")
-    lengths = comparable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    length = lengths[0]["n"] if lengths else 0
     classes = stored(
-        comparable.where(F.size("v") == length).groupBy("v").agg(F.min("id").alias("node"), F.count("*").alias("copies")),
+        comparable.groupBy("v").agg(F.min("id").alias("node"), F.count("*").alias("copies")),
         f"{folder}/classes",
     )
-    n = classes.count()
-    if n:
-        share = min(1.0, SAMPLE_ROWS / n)
-        sample = classes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < max(1, int(share * 1_000_000)))
-        fitted_on = sample.select("v").toPandas()["v"]
-        fitted_on = fitted_on if len(fitted_on) else classes.select("v").limit(1_000).toPandas()["v"]
-        codewords = int(np.clip(np.sqrt(n / ROWS_PER_CELL), 1, MAX_CODEWORDS))
-        index = MultiIndex.fit(unit_rows(fitted_on), codewords, min_cosine, recall)
-        schema = StructType([*classes.schema.fields])
-        placed = classes.mapInPandas(
-            _placed(index), schema.add("cell", "long").add("visitor", "boolean").add("own", "long")
-        )
-        # At most one row for each cell of the grid.
-        blocks = placed.groupBy("cell").agg(
-            F.ceil(F.count_if(~F.col("visitor")) / BLOCK_ROWS).alias("home"),
-            F.ceil(F.count_if("visitor") / BLOCK_ROWS).alias("guests"),
-        ).where("home > 0")
-        block = lambda count: F.pmod(F.xxhash64("node"), F.col(count))
-        every = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
-        dealt = (
-            placed.join(blocks, "cell")
-            .withColumn("home_block", F.explode(F.when(F.col("visitor"), every("home")).otherwise(F.array(block("home")))))
-            .withColumn("guest_block", F.explode(F.when(F.col("visitor"), F.array(block("guests"))).otherwise(every("guests"))))
-        )
-        found = stored(
-            dealt.groupBy("cell", "home_block", "guest_block").applyInPandas(
-                _compared(min_cosine), "node long, n_links long, other long"
-            ),
-            f"{folder}/found",
-        )
-    else:
-        found = classes.selectExpr("node", "copies as n_links", "node as other")
+    # Only vectors of one length can be compared, so each length has an index of its own.
+    sizes = classes.groupBy(F.size("v").alias("length")).count().where("count > 1").orderBy("length").collect()
+    found = classes.where("false").selectExpr("node", "copies as n_links", "node as other")
+    for length, n in sizes:
+        links = _links(classes.where(F.size("v") == length), n, min_cosine, recall, f"{folder}/found{length}")
+        found = found.union(links)
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
     names = roots.groupBy("root").agg(F.min("node").alias("component"))
     of_class = (

@@ -85,6 +85,13 @@ def test_near_vectors_equal_brute_force(spark):
     assert all((found[i].n_links, found[i].kept) == (0, True) for i in (900, 901, 902, 903, None))
 
 
+def test_near_vectors_of_every_length_are_linked(spark):
+    vectors = [[1.0, 0.0, 2.0], [0.0, 1.0, 0.0], [2.0, 0.0, 4.0], [1.0, 3.0], [1.0, 3.1], [2.0], [3.0], [1.0] * 5]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    rows = vector_dedup.near_vectors(table).orderBy("vec_id").collect()
+    assert [(r.n_links, r.component_id) for r in rows] == [(1, 0), (0, 1), (1, 0), (1, 3), (1, 3), (1, 5), (1, 5), (0, 7)]
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow"), ("", "/", "block")]
     urls = {
