@@ -89,15 +89,21 @@ class Packer:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, limits: Limits = Limits(), window_tokens: int = 500_000
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    limits: Limits = Limits(),
+    window_tokens: int = 500_000,
+    prompt_column: str | None = None,
 ) -> DataFrame:
     """The token ids of ``docs`` (doc_id, text), each closed by ``end_id``, packed into sequences.
 
     One row per piece: doc_id, start (ids of the document before the piece),
     length, ids (unsigned 32-bit integers, little-endian), doc_tokens (ids of
     the document), sequence_id and offset in the sequence. Each id is in
-    exactly one piece, and the pieces of a sequence leave no gap. Every token
-    of a document bears loss. A missing text is empty, so its document is
+    exactly one piece, and the pieces of a sequence leave no gap. Column
+    ``prompt_column`` says how many ids at the start of a document bear no loss
+    (missing: none); without it every token bears loss. A missing text is empty, so its document is
     ``end_id`` alone; doc_id may be missing or repeat. Other columns are
     ignored. ``tokenizer_path`` must be readable on every executor.
     """
@@ -120,13 +126,16 @@ def pack_documents(
             )
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text, prompt in zip(batch["doc_id"], batch["text"], batch["prompt"].to_pylist()):
                 ids = np.append(encoder.ids(text.as_py()), encoder.dtype.type(end_id))
-                packer.add((doc_id.as_py(), len(ids)), ids)
+                packer.add((doc_id.as_py(), len(ids)), ids, prompt)
                 if packer.held >= window_tokens:
                     yield rows(packer.full())
         yield rows(packer.rest())
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+    prompt = F.greatest(F.lit(0), F.col(prompt_column)) if prompt_column else F.lit(0)
+    return docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), prompt.cast("long").alias("prompt")
+    ).mapInArrow(
         pack, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     )

@@ -111,6 +111,21 @@ def test_packer_limits_loss_tokens():
         assert loss <= 4
 
 
+def test_prompts_bear_no_loss_when_packed(spark, tokenizers_dir):
+    path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
+    prompts = [6, 6, None, 0, 6, 6]  # of ten ids
+    docs = spark.createDataFrame([(i, "a b c d e f g h i", p) for i, p in enumerate(prompts)], "doc_id long, text string, prompt int")
+    limits = packing.Limits(tokens=20, segments=20, loss_tokens=8)
+    rows = packing.pack_documents(docs.coalesce(1), path, 1, limits, prompt_column="prompt").collect()
+    loss, size = {}, {}
+    for r in rows:
+        bearing = max(0, r.start + r.length - max(r.start, prompts[r.doc_id] or 0))
+        loss[r.sequence_id] = loss.get(r.sequence_id, 0) + bearing
+        size[r.sequence_id] = size.get(r.sequence_id, 0) + r.length
+    assert sum(size.values()) == sum({r.doc_id: r.doc_tokens for r in rows}.values())
+    assert max(loss.values()) <= 8 < max(size.values())
+
+
 def test_secrets_and_redaction(spark):
     # All credentials here are made up for the test.
     texts = ["password=abcd1234 x", "TOKEN: 'short' token=abc", "é AKIA1234567890AB", "f" * 32, "pwd: kX9$vLq2!mZr", "pwd: password1", None, ""]
