@@ -107,7 +107,8 @@ def late_by_promise(shipments: DataFrame) -> DataFrame:
 ORDER_SIZE_BANDS = [("1", 1, 1), ("2-3", 2, 3), ("4-6", 4, 6), ("7-12", 7, 12), ("13+", 13, None)]
 
 
-def _size_band(size: str) -> F.Column:
+def size_band(size: str) -> F.Column:
+    """The band of an order's total quantity."""
     c = F.col(size)
     expr = F.when(c.isNull() | (c < 1), F.lit("unknown"))
     for label, lo, hi in ORDER_SIZE_BANDS:
@@ -125,7 +126,7 @@ def late_by_order_size(shipments: DataFrame) -> DataFrame:
     per_order = with_lateness(shipments).groupBy("order_id").agg(
         F.sum("order_item_quantity").cast("long").alias("_size"), *M.lateness_sums()
     )
-    banded = per_order.groupBy(_size_band("_size").alias("size_band")).agg(*M.resum())
+    banded = per_order.groupBy(size_band("_size").alias("size_band")).agg(*M.resum())
     out = banded.select("size_band", M.total_shipments(), M.late_pct(), M.avg_delay_days())
     return M.order_worst_first(out, "late_pct", ["size_band"])
 

@@ -2,8 +2,8 @@
 
 The join key is the city text (without the country, so same-named cities
 share weather) and the calendar day of the order time. The weather table
-holds at most a few cities over a few years, so it is broadcast after a row
-count check; every shipment then finds its weather without a shuffle of the
+holds at most a few cities over a few years, which is small enough for the planner
+to broadcast; every shipment then finds its weather without a shuffle of the
 order lines, and a hot city costs nothing extra.
 """
 
@@ -123,14 +123,14 @@ def weather_join_coverage(shipments: DataFrame, weather: DataFrame, n: int = TOP
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
-_CONDITION_SQL = """CASE WHEN weather_code BETWEEN 0 AND 1 THEN 'Clear' WHEN weather_code BETWEEN 2 AND 3 THEN 'Cloudy'
+CONDITION_SQL = """CASE WHEN weather_code BETWEEN 0 AND 1 THEN 'Clear' WHEN weather_code BETWEEN 2 AND 3 THEN 'Cloudy'
     WHEN weather_code BETWEEN 45 AND 48 THEN 'Fog' WHEN weather_code BETWEEN 51 AND 67 THEN 'Rain'
     WHEN weather_code BETWEEN 71 AND 77 THEN 'Snow' WHEN weather_code BETWEEN 80 AND 99 THEN 'Storm'
     ELSE 'Other' END"""
 
 _JOINED_SQL = f"""WITH {LATENESS_CTE},
 joined AS (
-    SELECT s.*, w.precipitation_mm, w.temp_mean_c, w.weather_code, {_CONDITION_SQL} AS weather_condition
+    SELECT s.*, w.precipitation_mm, w.temp_mean_c, w.weather_code, {CONDITION_SQL} AS weather_condition
     FROM shipments s JOIN city_weather w
       ON s.order_city = w.order_city AND s.order_date_dateorders::DATE = w.date)"""
 
@@ -143,7 +143,7 @@ FROM joined GROUP BY 1 ORDER BY late_pct DESC NULLS FIRST, weather_condition ASC
 SHIPMENTS_WITH_WEATHER_SQL = f"""WITH {LATENESS_CTE}
 SELECT s.order_id, s.order_city, s.order_date_dateorders::DATE AS order_date, s.shipping_mode, s.is_late,
        w.precipitation_mm, w.temp_mean_c, w.weather_code,
-       CASE WHEN w.date IS NULL THEN NULL ELSE {_CONDITION_SQL} END AS weather_condition
+       CASE WHEN w.date IS NULL THEN NULL ELSE {CONDITION_SQL} END AS weather_condition
 FROM shipments s LEFT JOIN city_weather w
   ON s.order_city = w.order_city AND s.order_date_dateorders::DATE = w.date"""
 

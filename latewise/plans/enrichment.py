@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewise.operators import geocoding, weather_history, weather_join
+from latewise.operators import drivers, geocoding, weather_history, weather_join
 from latewise.schemas import CITY_WEATHER_COLUMNS, WEATHER_HISTORY_SCHEMA
 from latewise.sources.landing import Transport, fetch_by_key, land_responses
 from latewise.sources.tables import TableStore, read_table
@@ -167,3 +167,10 @@ def conflicting_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_history.city_monthly_climate(_weather(spark, data_dir))
 
+
+def late_factors_beyond_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.late_factors_beyond_mode(_shipments(spark, data_dir), _weather(spark, data_dir))
+
+
+def weather_effect_certainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.weather_effect_certainty(_shipments(spark, data_dir), _weather(spark, data_dir))

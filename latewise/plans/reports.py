@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latewise.operators import diagnostics, reports, trends
+from latewise.operators import diagnostics, drivers, promises, reports, trends
 from latewise.sources.tables import read_table
 
 
@@ -155,3 +155,15 @@ def repeated_shipment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.city_name_collisions(shipment_lines(spark, data_dir))
+
+
+def late_change_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drivers.late_change_split(shipment_lines(spark, data_dir))
+
+
+def late_by_promise_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promises.late_by_promise_gap(shipment_lines(spark, data_dir))
+
+
+def promise_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    return promises.promise_what_if(shipment_lines(spark, data_dir))

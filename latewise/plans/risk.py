@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latewise.operators import reports
-from latewise.operators.flags import flag_high_risk as flag_orders
+from latewise.operators import flags, reports
 from latewise.sources.tables import TableStore, read_table
 
 SCORES = "risk_scores"
@@ -24,4 +23,12 @@ def store_scores(store: TableStore, shipments: DataFrame) -> DataFrame:
 def flag_high_risk(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     store = store or TableStore.for_run(spark, "flag_high_risk")
     scores = store_scores(store, read_table(spark, data_dir, "shipment_lines"))
-    return flag_orders(read_table(spark, data_dir, "open_orders"), scores)
+    return flags.flag_high_risk(read_table(spark, data_dir, "open_orders"), scores)
+
+
+def risk_flag_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flags.risk_flag_backtest(read_table(spark, data_dir, "shipment_lines"))
+
+
+def open_order_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flags.open_order_outlook(read_table(spark, data_dir, "shipment_lines"), read_table(spark, data_dir, "open_orders"))

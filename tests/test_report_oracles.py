@@ -2,7 +2,8 @@
 
 import pytest
 
-from latewise.operators import diagnostics, reports, trends
+from latewise.operators import diagnostics, drivers, flags, promises, reports, trends
+from latewise.plans import enrichment, risk
 from latewise.plans import reports as jobs
 from tests.compare import assert_rows_equal, duckdb_rows, spark_rows
 
@@ -43,6 +44,13 @@ CASES = {
     "shipment_quality_profile": (jobs.shipment_quality_profile, diagnostics.SHIPMENT_QUALITY_PROFILE_SQL, False),
     "repeated_shipment_rows": (jobs.repeated_shipment_rows, diagnostics.REPEATED_SHIPMENT_ROWS_SQL, False),
     "city_name_collisions": (jobs.city_name_collisions, diagnostics.CITY_NAME_COLLISIONS_SQL, False),
+    "late_change_split": (jobs.late_change_split, drivers.LATE_CHANGE_SPLIT_SQL, False),
+    "late_by_promise_gap": (jobs.late_by_promise_gap, promises.LATE_BY_PROMISE_GAP_SQL, True),
+    "promise_what_if": (jobs.promise_what_if, promises.PROMISE_WHAT_IF_SQL, False),
+    "late_factors_beyond_mode": (enrichment.late_factors_beyond_mode, drivers.LATE_FACTORS_BEYOND_MODE_SQL, False),
+    "weather_effect_certainty": (enrichment.weather_effect_certainty, drivers.WEATHER_EFFECT_CERTAINTY_SQL, False),
+    "risk_flag_backtest": (risk.risk_flag_backtest, flags.RISK_FLAG_BACKTEST_SQL, False),
+    "open_order_outlook": (risk.open_order_outlook, flags.OPEN_ORDER_OUTLOOK_SQL, False),
 }
 
 
