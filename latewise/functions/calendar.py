@@ -39,6 +39,12 @@ def utc_day(ts: str) -> Column:
     return F.date_from_unix_date(days)
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """The wall clock in UTC at an instant, as ``timestamp_ntz``, whatever the session zone is."""
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def utc_days_since(ts: str, start: str) -> Column:
     """Days from the date ``start`` (yyyy-MM-dd) to the UTC day of an instant."""
     return F.datediff(utc_day(ts), F.lit(start).cast("date"))

@@ -34,8 +34,8 @@ def order_date_range(shipments: DataFrame) -> DataFrame:
     )
 
 
-def first_geocode_matches(responses: DataFrame) -> DataFrame:
-    """Per query name, the first result of its latest usable response.
+def latest_geocode_results(responses: DataFrame) -> DataFrame:
+    """(query_name, results): the results of the latest usable response for each name.
 
     Usable means status 200 and a non-empty ``results`` list; the latest is
     the greatest ``fetched_at``, then the greatest ``request_id``.
@@ -45,15 +45,34 @@ def first_geocode_matches(responses: DataFrame) -> DataFrame:
         F.from_json("body", GEOCODE_PAYLOAD).alias("_p"),
     )
     usable = parsed.where((F.col("status") == OK) & (F.size("_p.results") > 0))
-    first = F.get(F.col("_p.results"), 0)
-    match = F.struct(
-        first["name"].alias("matched_name"),
-        first["country"].alias("country"),
-        first["latitude"].alias("latitude"),
-        first["longitude"].alias("longitude"),
+    return usable.groupBy("query_name").agg(F.max_by("_p.results", F.struct("fetched_at", "request_id")).alias("results"))
+
+
+def first_geocode_matches(responses: DataFrame) -> DataFrame:
+    """Per query name, the first result of its latest usable response."""
+    first = F.get("results", F.lit(0))
+    return latest_geocode_results(responses).select(
+        "query_name", first["name"].alias("matched_name"), *(first[name].alias(name) for name in ("country", "latitude", "longitude"))
+    )
+
+
+def geocode_order_places(shipments: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every (city, country) of the orders with the match in its own country.
+
+    City names repeat between countries, so the first result of a response is
+    often another place. Here a result counts only if its country is the
+    order's; ``outcome`` tells a match from results elsewhere and from none.
+    """
+    keys = ["order_city", "order_country"]
+    places = shipments.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("shipment_count"))
+    found = latest_geocode_results(responses).withColumnRenamed("query_name", "order_city")
+    in_country = F.filter("results", lambda result: result["country"] == F.col("order_country"))
+    match = F.get(in_country, F.lit(0))
+    outcome = F.when(F.col("results").isNull(), "not_found").when(match.isNull(), "other_country").otherwise("matched")
+    return places.join(found, "order_city", "left").select(
+        *keys, "shipment_count", outcome.alias("outcome"), match["name"].alias("matched_name"),
+        match["latitude"].alias("latitude"), match["longitude"].alias("longitude"),
     )
-    best = usable.groupBy("query_name").agg(F.max_by(match, F.struct("fetched_at", "request_id")).alias("_m"))
-    return best.select("query_name", "_m.*")
 
 
 def geocode_top_cities(shipments: DataFrame, responses: DataFrame, n: int = TOP_CITY_COUNT) -> DataFrame:
@@ -148,3 +167,20 @@ SELECT * FROM r WHERE name_differs OR country_differs"""
 
 WEATHER_HISTORY_REQUESTS_SQL = f"""WITH snap AS ({REFRESH_TOP_CITY_GEOCODES_SQL}), rng AS ({ORDER_DATE_RANGE_SQL})
 SELECT s.order_city, s.latitude, s.longitude, rng.start_date, rng.end_date FROM snap s, rng"""
+
+GEOCODE_ORDER_PLACES_SQL = """WITH places AS (
+    SELECT order_city, order_country, count(*)::BIGINT AS shipment_count FROM shipment_lines
+    WHERE order_city IS NOT NULL AND order_country IS NOT NULL GROUP BY 1, 2),
+best AS (
+    SELECT query_name, body FROM geocode_responses WHERE status = 200 AND json_array_length(body, '$.results') > 0
+    QUALIFY row_number() OVER (PARTITION BY query_name ORDER BY fetched_at DESC, request_id DESC) = 1),
+results AS (
+    SELECT query_name, i, json_extract(body, '$.results[' || i || ']') AS r
+    FROM (SELECT query_name, body, unnest(range(json_array_length(body, '$.results')::BIGINT)) AS i FROM best)),
+own AS (
+    SELECT order_city, order_country, r FROM places JOIN results ON query_name = order_city AND r->>'$.country' = order_country
+    QUALIFY row_number() OVER (PARTITION BY order_city, order_country ORDER BY i) = 1)
+SELECT order_city, order_country, shipment_count,
+       CASE WHEN query_name IS NULL THEN 'not_found' WHEN r IS NULL THEN 'other_country' ELSE 'matched' END AS outcome,
+       r->>'$.name' AS matched_name, (r->>'$.latitude')::DOUBLE AS latitude, (r->>'$.longitude')::DOUBLE AS longitude
+FROM places LEFT JOIN best ON query_name = order_city LEFT JOIN own USING (order_city, order_country)"""

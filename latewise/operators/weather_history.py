@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from latewise.functions import ratios
+from latewise.functions import calendar, ratios
 from latewise.functions.sqltext import ratio_sql
 from latewise.functions.weather import weather_condition
 from latewise.schemas import CITY_WEATHER_COLUMNS, DAILY_HISTORY_PAYLOAD, WEATHER_HISTORY_SCHEMA
@@ -127,6 +127,13 @@ def merge_city_weather(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return kept.unionByName(fresh)
 
 
+def missing_weather_days(shipments: DataFrame, weather: DataFrame) -> DataFrame:
+    """(order_city, date, shipments) for each city and order day of the shipments without weather."""
+    days = shipments.select("order_city", calendar.order_day().alias("date")).dropna()
+    days = days.groupBy("order_city", "date").agg(F.count(F.lit(1)).alias("shipments"))
+    return days.join(weather.select("order_city", "date"), ["order_city", "date"], "left_anti")
+
+
 def calendar_gaps(days: DataFrame, key: str, day: str) -> DataFrame:
     """Days missing inside each key's span, from rows of (key, day).
 

@@ -9,6 +9,8 @@ given store, or else in a fresh one, and return the stored table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,10 @@ HISTORY = "historical_weather"
 HISTORY_REJECTS = "historical_weather_rejects"
 CITY_WEATHER = "city_weather"
 FRESH_HISTORY = "fresh_city_weather"
+PLACES = "order_places"
+MISSING_DAYS = "missing_weather_days"
+WEATHER_REQUESTS = "weather_requests"
+FILLED_DAYS = "filled_weather_days"
 
 
 def _shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +61,7 @@ def build_history_table(store: TableStore, responses: DataFrame) -> DataFrame:
 def merge_history_table(store: TableStore, responses: DataFrame) -> DataFrame:
     """Upsert freshly decoded days into the stored city-weather table.
 
-    The decoded days are stored first, so the payloads are decoded once and
-    the size check before broadcasting their keys reads file footers only.
+    The decoded days are stored first, so the payloads are decoded once.
     """
     fresh = store.replace(FRESH_HISTORY, weather_history.decode_history(responses).drop("weather_condition"))
     merged = weather_history.merge_city_weather(store.read_or_empty(CITY_WEATHER, fresh.schema), fresh)
@@ -83,6 +88,40 @@ def refresh_weather_enrichment(store: TableStore, shipments: DataFrame, geocode:
     return build_history_table(store, landed_history)
 
 
+def store_order_places(store: TableStore, shipments: DataFrame, responses: DataFrame) -> DataFrame:
+    """Write the coordinates of all order cities within their countries, replacing the previous ones."""
+    return store.replace(PLACES, geocoding.geocode_order_places(shipments, responses))
+
+
+def fill_weather(store: TableStore, shipments: DataFrame, geocodes: DataFrame, ask: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Request the weather that order days lack and add it to the stored city weather.
+
+    ``ask`` gets one request per city with coordinates (city, latitude,
+    longitude, start_date, end_date) and returns the rows it found
+    (order_city, date and values); a city that it leaves out stays open. Only
+    missing days are added, so stored rows never change and a second run adds
+    nothing. Returns the report: per city that lacked days, its request, the
+    days missing and filled, and the shipments that gained weather.
+    """
+    weather = store.read(CITY_WEATHER)
+    missing = store.replace(MISSING_DAYS, weather_history.missing_weather_days(shipments, weather))
+    windows = missing.groupBy("order_city").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).alias("missing_days")
+    )
+    places = geocoding.first_geocode_matches(geocodes).select(F.col("query_name").alias("order_city"), "latitude", "longitude")
+    requests = store.replace(WEATHER_REQUESTS, windows.join(places, "order_city", "left"))
+    located = requests.dropna(subset=["latitude", "longitude"]).drop("missing_days").withColumnRenamed("order_city", "city")
+    filled = ask(located).join(missing, ["order_city", "date"]).join(located.select(F.col("city").alias("order_city")), "order_city", "left_semi")
+    filled = store.replace(FILLED_DAYS, filled.select(*CITY_WEATHER_COLUMNS, "shipments"))
+    store.replace(CITY_WEATHER, weather.select(*CITY_WEATHER_COLUMNS).unionByName(filled.drop("shipments")))
+    gained = filled.groupBy("order_city").agg(
+        F.count(F.lit(1)).alias("filled_days"), F.sum("shipments").alias("shipments_gained")
+    )
+    return requests.join(gained, "order_city", "left").fillna(0, ["filled_days", "shipments_gained"]).select(
+        "order_city", "latitude", "longitude", "start_date", "end_date", "missing_days", "filled_days", "shipments_gained"
+    )
+
+
 # -- (spark, data_dir) jobs ---------------------------------------------------
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,3 +213,18 @@ def late_factors_beyond_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_effect_certainty(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.weather_effect_certainty(_shipments(spark, data_dir), _weather(spark, data_dir))
+
+
+def geocode_order_places(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    store = store or TableStore.for_run(spark, "geocode_order_places")
+    return store_order_places(store, _shipments(spark, data_dir), read_table(spark, data_dir, "geocode_responses"))
+
+
+def fill_weather_gaps(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Fill the stored city weather from the history responses landed so far."""
+    store = store or TableStore.for_run(spark, "fill_weather_gaps")
+    if not store.exists(CITY_WEATHER):
+        store.replace(CITY_WEATHER, _weather(spark, data_dir).select(*CITY_WEATHER_COLUMNS))
+    landed = weather_history.decode_history(read_table(spark, data_dir, "history_responses"))
+    answers = lambda requests: landed.join(requests.select(F.col("city").alias("order_city")), "order_city", "left_semi")
+    return fill_weather(store, _shipments(spark, data_dir), read_table(spark, data_dir, "geocode_responses"), answers)

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from latewise.sources.tables import TableStore
 
 # A transport takes one request (column name -> value) and returns
-# (status, body, error).
+# (status, body, error), and optionally the time (UTC) when the answer was made.
 Transport = Callable[[dict], tuple]
 
 RESPONSE_FIELDS = [
@@ -50,13 +50,13 @@ def fetch_by_key(requests: DataFrame, transport: Transport, concurrency: int = 4
             statuses, bodies, errors, times = [], [], [], []
             for request in batch.to_dict("records"):
                 try:
-                    status, body, error = transport(request)
+                    status, body, error, *answered = transport(request)
                 except Exception as exc:
-                    status, body, error = None, None, f"{type(exc).__name__}: {exc}"
+                    status, body, error, answered = None, None, f"{type(exc).__name__}: {exc}", []
                 statuses.append(status)
                 bodies.append(body)
                 errors.append(error)
-                times.append(pd.Timestamp.now(tz="UTC"))
+                times.append(answered[0] if answered else pd.Timestamp.now(tz="UTC"))
             yield batch.assign(
                 status=pd.array(statuses, dtype="Int32"), body=bodies, error=errors,
                 fetched_at=pd.to_datetime(times, utc=True),

@@ -7,8 +7,10 @@ runs open again.
 Replacing a table writes its rows once, to a new version folder, and then
 adds an empty marker file that makes this version the current one. A write
 that fails or is refused leaves no marker, so readers stay with the version
-before, and a job may replace a table that it reads. Earlier versions are
-never deleted here; their clean-up belongs to the storage's retention rules.
+before, and a job may replace a table that it reads. A store that replaces a
+table many times, as streams do, removes the versions it wrote itself once
+``KEEP_VERSIONS`` newer ones exist. Versions of other runs are never deleted
+here; their clean-up belongs to the storage's retention rules.
 """
 
 from __future__ import annotations
@@ -85,6 +87,8 @@ class LoadRefused(RuntimeError):
 
 
 _VERSIONS, _CURRENT = ".versions", ".current"
+# Newer versions that leave whoever still reads an old one time to finish.
+KEEP_VERSIONS = 20
 _REFUSED = "a row breaks the declared limits of the table"
 
 
@@ -94,6 +98,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, list[str]] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str) -> "TableStore":
@@ -155,21 +160,21 @@ class TableStore:
                 raise LoadRefused(f"{name}: {_REFUSED}") from error
             raise
         self.publish(version)
+        self._written.setdefault(name, []).append(version)
+        self._remove_old_versions(name)
         return self.spark.read.parquet(version)
 
+    def _remove_old_versions(self, name: str) -> None:
+        """Remove what this store wrote for ``name`` before its last ``KEEP_VERSIONS`` versions."""
+        while len(self._written[name]) > KEEP_VERSIONS:
+            version = self._written[name].pop(0)
+            for path in (version + _CURRENT, version):  # without its marker it is no version any more
+                old, files = _hadoop_path(self.spark, path)
+                files.delete(old, True)
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         self._write(df, self.path(name), "append", partition_by)
 
-    def append_new(self, name: str, df: DataFrame, keys: list[str]) -> None:
-        """Append the rows of ``df`` whose ``keys`` are not yet in table ``name``.
-
-        Earlier rows are never rewritten, and appending the same rows again
-        adds nothing. ``df`` must hold one row per key.
-        """
-        if self.exists(name):
-            df = df.join(self.read(name).select(*keys), keys, "left_anti")
-        self.append(name, df)
-
     @staticmethod
     def _write(df: DataFrame, path: str, mode: str, partition_by: list[str] | None) -> None:
         writer = df.write.mode(mode)

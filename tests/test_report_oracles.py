@@ -2,7 +2,7 @@
 
 import pytest
 
-from latewise.operators import diagnostics, drivers, flags, promises, reports, trends
+from latewise.operators import diagnostics, drivers, flags, geocoding, promises, reports, trends
 from latewise.plans import enrichment, risk
 from latewise.plans import reports as jobs
 from tests.compare import assert_rows_equal, duckdb_rows, spark_rows
@@ -49,6 +49,7 @@ CASES = {
     "promise_what_if": (jobs.promise_what_if, promises.PROMISE_WHAT_IF_SQL, False),
     "late_factors_beyond_mode": (enrichment.late_factors_beyond_mode, drivers.LATE_FACTORS_BEYOND_MODE_SQL, False),
     "weather_effect_certainty": (enrichment.weather_effect_certainty, drivers.WEATHER_EFFECT_CERTAINTY_SQL, False),
+    "geocode_order_places": (enrichment.geocode_order_places, geocoding.GEOCODE_ORDER_PLACES_SQL, False),
     "risk_flag_backtest": (risk.risk_flag_backtest, flags.RISK_FLAG_BACKTEST_SQL, False),
     "open_order_outlook": (risk.open_order_outlook, flags.OPEN_ORDER_OUTLOOK_SQL, False),
 }
