@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from latewise.llm.components import stored
 from latewise.session import new_run_folder
 
+# Memory of an executor for its part of the state; the rest is on disk.
+STATE_MB = 128
+# Copies of one text that are compared with the kept one in the same task.
+COPIES_PER_TASK = 10_000
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -63,6 +67,9 @@ def fold_digests(spark: SparkSession, feed: str, state: str, out: str) -> None:
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     # Files of the many small stores grow as needed instead of being allocated ahead.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    # All stores of an executor share this memory, so their number does not matter.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", STATE_MB)
     entries = (
         session.readStream.schema(spark.read.parquet(feed).schema)
         .parquet(feed)
@@ -79,7 +86,7 @@ def fold_digests(spark: SparkSession, feed: str, state: str, out: str) -> None:
     query.awaitTermination()
 
 
-def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha256_text) -> DataFrame:
+def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha256_text, has_places: bool = False) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text), dropped ones too.
 
     Returns doc_id, keep_id (the doc_id of the row that stays: the largest
@@ -90,11 +97,12 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     the smallest; ties are broken by place). Other columns are ignored.
 
     ``digest`` maps the normalised text to the key of the state. Its quality
-    affects speed only, since hits are compared in full.
+    affects speed only, since hits are compared in full. ``has_places`` says
+    that ``docs`` comes from :func:`placed`.
     """
     spark = docs.sparkSession
     folder = new_run_folder(spark, "exact-duplicates")
-    texts = docs if PLACE in docs.columns else placed(docs.select("doc_id", "text"))
+    texts = docs if has_places else placed(docs.select("doc_id", "text"))
     texts = texts.select(F.col("doc_id").cast("long").alias("doc_id"), PLACE, normalised(F.col("text")).alias("text"))
     rows = stored(
         texts.select("doc_id", PLACE, digest(F.col("text")).alias("digest"), sha256_text(F.col("text")).alias("text_sha256")),
@@ -110,13 +118,21 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     grouped = stored(rows.join(entries, "digest"), f"{folder}/grouped")
 
     # Compare the full text of each hit with that of the document that stays.
+    # The copies of a large group are dealt out, and the kept text goes to all of their tasks.
+    shares = F.ceil(F.col("group_size") / COPIES_PER_TASK)
     hits = grouped.where("group_size > 1").select(
-        PLACE, "digest", (F.col(PLACE) == F.col(f"keeper.{PLACE}")).alias("stays")
+        PLACE, "digest", (F.col(PLACE) == F.col(f"keeper.{PLACE}")).alias("stays"), shares.alias("shares"),
+        F.pmod(F.xxhash64(PLACE), shares).alias("share"),
     )
     hit_texts = stored(texts.join(hits, PLACE), f"{folder}/hits")
     collided = stored(
         hit_texts.where("not stays")
-        .join(hit_texts.where("stays").select("digest", F.col("text").alias("kept_text")), "digest")
+        .join(
+            hit_texts.where("stays").select(
+                "digest", F.col("text").alias("kept_text"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share")
+            ),
+            ["digest", "share"],
+        )
         .where("text <> kept_text")
         .select("doc_id", PLACE, "digest", "text"),
         f"{folder}/collided",
@@ -146,6 +162,9 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns as they were."""
+    if PLACE in docs.columns:  # the caller's own column
+        other = "_" + max(docs.columns, key=len)
+        return without_exact_duplicates(docs.withColumnRenamed(PLACE, other)).withColumnRenamed(other, PLACE)
     docs = placed(docs)
-    dropped = exact_duplicates(docs).where("not kept").select(PLACE)
+    dropped = exact_duplicates(docs, has_places=True).where("not kept").select(PLACE)
     return docs.join(dropped, PLACE, "left_anti").drop(PLACE)

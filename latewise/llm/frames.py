@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 # Maps the texts of a batch (None where missing) to the values of the added columns.
 TextFunction = Callable[[list], dict[str, list]]
+# Rows whose texts are Python strings at once. A batch of long texts holds far more rows than that.
+_ROWS = 128
 
 
 def map_texts(docs: DataFrame, added: str, prepare: Callable[[], TextFunction], carried: list[str] | None = None) -> DataFrame:
@@ -28,7 +30,7 @@ def map_texts(docs: DataFrame, added: str, prepare: Callable[[], TextFunction],
 
         types = to_arrow_schema(new)
         function = prepare()
-        for batch in batches:
+        for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, whole.num_rows, _ROWS)):
             values = function(batch.column(batch.num_columns - 1).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[: len(kept)], *(pa.array(values[f.name], types.field(f.name).type) for f in new)],

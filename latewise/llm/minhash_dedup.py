@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewise.llm.components import connected_components, linked_parts, stored
+from latewise.llm.frames import map_texts
 from latewise.llm.words import mixed, shingles
 from latewise.session import new_run_folder
 
@@ -62,38 +63,28 @@ def signature(hashes: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
 def sketches(docs: DataFrame, width: int) -> DataFrame:
     """(doc_id, n_shingles, set_key, signature) per row; the last two are null for empty sets."""
 
-    def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def prepare():
         import xxhash
 
-        for frame in frames:
-            sizes, keys, signatures = [], [], []
-            for text in frame["text"]:
-                hashes = shingles(text, width)
-                sizes.append(len(hashes))
-                keys.append(xxhash.xxh3_128_digest(hashes.tobytes()) if len(hashes) else None)
-                signatures.append(signature(hashes) if len(hashes) else None)
-            yield pd.DataFrame(
-                {"doc_id": frame["doc_id"], "n_shingles": sizes, "set_key": keys, "signature": signatures}
-            )
-
-    # Ids pass through pandas as text: long integers would lose digits beside missing ones.
-    return (
-        docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"))
-        .mapInPandas(sketch, "doc_id string, n_shingles long, set_key binary, signature array<long>")
-        .withColumn("doc_id", F.col("doc_id").cast("long"))
-    )
+        def sketch(texts: list) -> dict[str, list]:
+            found = [shingles(text, width) for text in texts]
+            return {
+                "n_shingles": [len(hashes) for hashes in found],
+                "set_key": [xxhash.xxh3_128_digest(hashes.tobytes()) if len(hashes) else None for hashes in found],
+                "signature": [signature(hashes) if len(hashes) else None for hashes in found],
+            }
 
+        return sketch
 
-def shingle_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(node, members) with the sorted shingle hashes of the documents in ``wanted`` (node)."""
+    added = "n_shingles long, set_key binary, signature array<long>"
+    return map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), added, prepare, ["doc_id"])
 
-    def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            members = [shingles(text, width).tobytes() for text in frame["text"]]
-            yield pd.DataFrame({"node": frame["node"], "members": members})
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
-    return texts.join(wanted, "node", "left_semi").mapInPandas(sets, "node long, members binary")
+def shingle_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """(node, members) with the sorted shingle hashes of the documents in ``wanted`` (node)."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(wanted, "node", "left_semi")
+    members = lambda texts: {"members": [shingles(text, width).tobytes() for text in texts]}
+    return map_texts(texts, "members binary", lambda: members, ["node"])
 
 
 def rare_postings(classes: DataFrame, needed: int) -> DataFrame:

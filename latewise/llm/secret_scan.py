@@ -151,8 +151,8 @@ def known_words(docs: DataFrame, n: int = MAX_WORDS) -> dict[str, float]:
 
         for batch in batches:
             parts, found = Counter(), Counter()
-            for text in batch.column(0).to_pylist():
-                parts.update(_without_values(text).split())
+            for text in batch.column(0):
+                parts.update(_without_values(text.as_py()).split())
             for part, times in parts.items():
                 word = part.strip(_AROUND_WORDS)
                 if len(word) in WORD_LETTERS and word.isalpha():

@@ -17,8 +17,10 @@ from typing import Any
 
 import numpy as np
 
-# Parts in one generation of a worker's memory, which keeps two.
-REMEMBERED_PARTS = 500_000
+# Parts in one generation of a worker's memory, which keeps two, and the characters of the longest
+# one remembered: texts without spaces are long parts that hardly repeat.
+REMEMBERED_PARTS = 250_000
+REMEMBERED_LENGTH = 64
 _NOT_SINGLE = re.compile(r" (?:\s|\Z)")
 _BEFORE_WORD = re.compile(r"(?= \S)")
 # Latin letters that need no normalisation but lower case, of one letter each.
@@ -38,6 +40,8 @@ class Remembered(dict):
         value = self._older.get(part)
         if value is None:
             value = self._learn(part)
+        if len(part) > REMEMBERED_LENGTH:
+            return value
         if len(self) >= self._limit:
             self._older = dict(self)
             self.clear()
