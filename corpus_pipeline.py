@@ -16,14 +16,18 @@ from latewise.llm.components import stored
 from latewise.session import new_run_folder
 from latewise.sources.tables import read_table
 
-ROW = "_row"
+
+def unused_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` does not have."""
+    return "_" + max(docs.columns, key=len)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that the toxicity classifier rejects."""
+    """Drop the documents that the toxicity classifier rejects; missing and empty texts score like any other."""
     # Labels belong to the original documents, of which ``docs`` is the whole set here.
     model = toxicity.train_toxicity(docs, read_table(spark, folder, "labels"))
-    return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < toxicity.THRESHOLD).select(*docs.columns)
+    score = unused_name(docs)
+    return toxicity.score_toxicity(docs, model, score).where(F.col(score) < toxicity.THRESHOLD).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,14 +40,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Rows are told apart by a key of their own, since a doc_id may repeat or be missing.
     """
-    rows = stored(docs.withColumn(ROW, F.monotonically_increasing_id()), f"{new_run_folder(spark, 'keyed')}/rows")
-    groups = minhash_dedup.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"))
-    others = groups.where("not kept").select(F.col("doc_id").alias(ROW), "component_id")
+    row_key = unused_name(docs)
+    rows = stored(docs.withColumn(row_key, F.monotonically_increasing_id()), f"{new_run_folder(spark, 'keyed')}/rows")
+    groups = minhash_dedup.near_duplicates(rows.select(F.col(row_key).alias("doc_id"), "text"))
+    others = groups.where("not kept").select(F.col("doc_id").alias(row_key), "component_id")
     members = others.union(others.select("component_id", "component_id").distinct())
-    members = stored(members.join(rows.select(ROW, "doc_id"), ROW), f"{new_run_folder(spark, 'keyed')}/members")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
-    kept = members.groupBy("component_id").agg(F.min(order)[ROW].alias(ROW))
-    return rows.join(members.join(kept, ROW, "left_anti").select(ROW), ROW, "left_anti").select(*docs.columns)
+    members = stored(members.join(rows.select(row_key, "doc_id"), row_key), f"{new_run_folder(spark, 'keyed')}/members")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row_key)
+    kept = members.groupBy("component_id").agg(F.min(order)[row_key].alias(row_key))
+    return rows.join(members.join(kept, row_key, "left_anti").select(row_key), row_key, "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
