@@ -13,8 +13,9 @@ A posting list may hold a large share of all documents. Its members are first
 compared with the most central one, which joins a group of copies in linear
 work; lists with the same centre are treated as one. Only members left outside
 the largest group are then compared with all others of the list. They are
-dealt out in blocks, and each pair of blocks reports a spanning set of its
-links, so no link is missed and pairs are never written out.
+dealt out in blocks; signatures are compared first, and full sets only where
+they match. Each pair of blocks reports a spanning set of its links, so no link
+is missed and pairs are never written out.
 """
 
 from __future__ import annotations
@@ -36,7 +37,9 @@ COORDINATES = 32
 # Chance that a pair at the similarity limit agrees in too few coordinates.
 MISS_CHANCE = 1e-6
 _ROWS = 8192
+# Documents on each side of a comparison: of full sets, and of signatures, which are much smaller.
 BLOCK_ROWS = 512
+SIGNATURE_ROWS = 4096
 
 
 def min_matches(percent: int, coordinates: int = COORDINATES) -> int:
@@ -106,8 +109,22 @@ def rare_postings(classes: DataFrame, needed: int) -> DataFrame:
     )
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int, needed: int) -> DataFrame:
-    """The pairs (a, b) that agree in enough coordinates and overlap by ``percent``."""
+def likely_pairs(pairs: DataFrame, classes: DataFrame, percent: int, needed: int) -> DataFrame:
+    """The ``pairs`` (a, b) that agree in enough coordinates, of sets whose sizes allow the overlap."""
+    side = lambda name: classes.select(
+        F.col("node").alias(name), F.col("signature").alias(f"s_{name}"), F.col("n_shingles").alias(f"n_{name}")
+    )
+    return (
+        pairs.join(side("a"), "a")
+        .join(side("b"), "b")
+        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        .where(F.size(F.array_intersect("s_a", "s_b")) >= needed)
+        .select("a", "b")
+    )
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose ``sets`` overlap by ``percent``."""
 
     def linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -119,21 +136,8 @@ def confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: in
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield frame.loc[keep, ["a", "b"]]
 
-    side = lambda name: classes.select(
-        F.col("node").alias(name), F.col("signature").alias(f"s_{name}"), F.col("n_shingles").alias(f"n_{name}")
-    )
     members = lambda name: sets.select(F.col("node").alias(name), F.col("members").alias(f"members_{name}"))
-    return (
-        pairs.distinct()
-        .join(side("a"), "a")
-        .join(side("b"), "b")
-        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        .where(F.size(F.array_intersect("s_a", "s_b")) >= needed)
-        .select("a", "b")
-        .join(members("a"), "a")
-        .join(members("b"), "b")
-        .mapInPandas(linked, "a long, b long")
-    )
+    return pairs.join(members("a"), "a").join(members("b"), "b").mapInPandas(linked, "a long, b long")
 
 
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -154,20 +158,39 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
+def _likely(guests: pd.DataFrame, home: pd.DataFrame, percent: int, needed: int) -> np.ndarray:
+    """Which documents of ``guests`` and ``home`` may be linked, by their signatures and sizes."""
+    g, h = np.stack(guests["signature"]), np.stack(home["signature"])
+    matches = sum((g[:, i, None] == h[:, i]).astype(np.int16) for i in range(g.shape[1]))
+    g, h = guests["n_shingles"].to_numpy()[:, None], home["n_shingles"].to_numpy()
+    alike = 100 * np.minimum(g, h) >= percent * np.maximum(g, h)
+    return (matches >= needed) & alike & (guests["node"].to_numpy()[:, None] != home["node"].to_numpy())
+
+
+def _likely_members(percent: int, needed: int):
+    """The outsiders and members of a large block pair that may be linked, dealt out in pairs of small blocks."""
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        sides = [frame[frame["outside"]], frame[~frame["outside"]]]
+        parts = [[side.iloc[at : at + BLOCK_ROWS] for at in range(0, len(side), BLOCK_ROWS)] for side in sides]
+        found = [frame.iloc[:0].assign(i=0, j=0)]
+        for i, guests in enumerate(parts[0]):
+            for j, home in enumerate(parts[1]):
+                likely = _likely(guests, home, percent, needed)
+                found += [guests[likely.any(1)].assign(i=i, j=j), home[likely.any(0)].assign(i=i, j=j)]
+        return pd.concat(found)
+
+    return compare
+
+
 def _linked_blocks(percent: int, needed: int):
     """A link from each outsider and member of a block pair to the smallest document it reaches there."""
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         guests, home = frame[frame["outside"]], frame[~frame["outside"]]
-        out = pd.DataFrame({"a": np.array([], np.int64), "b": np.array([], np.int64)})
         if not len(guests) or not len(home):
-            return out
-        g_signs, h_signs = np.stack(guests["signature"]), np.stack(home["signature"])
-        matches = sum((g_signs[:, i, None] == h_signs[:, i]).astype(np.int16) for i in range(g_signs.shape[1]))
-        likely = (matches >= needed) & (guests["node"].to_numpy()[:, None] != home["node"].to_numpy())
-        guests, home, likely = guests[likely.any(1)], home[likely.any(0)], likely[likely.any(1)][:, likely.any(0)]
-        if not len(guests):
-            return out
+            return pd.DataFrame({"a": np.array([], np.int64), "b": np.array([], np.int64)})
+        likely = _likely(guests, home, percent, needed)
         g_sets, h_sets = ([np.frombuffer(m, np.uint64) for m in side["members"]] for side in (guests, home))
         shared = _overlaps(g_sets, h_sets).astype(np.int64)
         total = np.array([len(x) for x in g_sets])[:, None] + np.array([len(x) for x in h_sets])
@@ -205,12 +228,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.max(F.struct("weight", "node"))["node"].alias("centre"), F.count("*").alias("n")
     ).where("n > 1").select("key", "centre")
     lists = stored(postings.join(centres, "key").where("node <> centre").select("centre", "node").distinct(), f"{folder}/lists")
-    in_lists = lists.select("node").union(lists.select("centre")).distinct()
-    sets = stored(shingle_sets(docs, in_lists, width), f"{folder}/sets")
-    first = stored(
-        confirmed(lists.select(F.col("centre").alias("a"), F.col("node").alias("b")), classes, sets, percent, needed),
-        f"{folder}/first",
-    )
+    # Full sets are made and moved only for documents whose signatures may match.
+    nearest = lists.select(F.col("centre").alias("a"), F.col("node").alias("b"))
+    likely = stored(likely_pairs(nearest, classes, percent, needed), f"{folder}/likely")
+    sets = stored(shingle_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), width), f"{folder}/sets")
+    first = stored(confirmed(likely, sets, percent), f"{folder}/first")
 
     # What the centres did not join: documents outside the largest group of their list.
     groups = connected_components(first).withColumnRenamed("root", "part")
@@ -224,8 +246,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .agg(F.max(F.struct("n", "part")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("parts"))
         .where("parts > 1")
         .select(
-            "centre", F.col("top.part").alias("largest"), F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"),
-            F.ceil((F.col("n") - F.col("top.n")) / BLOCK_ROWS).alias("outside_blocks"),
+            "centre", F.col("top.part").alias("largest"), F.ceil(F.col("n") / SIGNATURE_ROWS).alias("blocks"),
+            F.ceil((F.col("n") - F.col("top.n")) / SIGNATURE_ROWS).alias("outside_blocks"),
         )
     )
     every = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
@@ -237,10 +259,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .withColumn("outside_block", F.explode(F.when(F.col("outside"), block("outside_blocks")).otherwise(every("outside_blocks"))))
         .select("centre", "block", "outside_block", "outside", "node")
     )
-    second = stored(
-        dealt.join(classes.select("node", "signature"), "node")
-        .join(sets, "node")
+    block_pair = "centre long, block long, outside_block long, outside boolean, node long, n_shingles long, signature array<long>"
+    members = stored(
+        dealt.join(classes.select("node", "n_shingles", "signature"), "node")
+        .select(*(field.split()[0] for field in block_pair.split(", ")))
         .groupBy("centre", "block", "outside_block")
+        .applyInPandas(_likely_members(percent, needed), f"{block_pair}, i long, j long"),
+        f"{folder}/members",
+    )
+    sets = stored(shingle_sets(docs, members.select("node").distinct(), width), f"{folder}/member_sets")
+    second = stored(
+        members.join(sets, "node")
+        .groupBy("centre", "block", "outside_block", "i", "j")
         .applyInPandas(_linked_blocks(percent, needed), "a long, b long"),
         f"{folder}/second",
     )

@@ -109,3 +109,25 @@ def test_url_rules(spark):
     assert len(rows) == 2 * len(urls)
     for row in rows:
         assert (row.host, row.path, row.rule, row.verdict) == urls[names[row.page_id - 2**60]]
+
+
+@pytest.mark.parametrize("rows", [2, 7, 512])
+def test_near_duplicates_in_small_blocks(spark, monkeypatch, rows):
+    """Texts that share a passage fill long posting lists, whose blocks must find every link."""
+    monkeypatch.setattr(minhash_dedup, "BLOCK_ROWS", rows)
+    monkeypatch.setattr(minhash_dedup, "SIGNATURE_ROWS", 3 * rows)
+    pick = random.Random(rows)
+    shared, texts = [f"s{i}" for i in range(60)], []
+    for group in range(25):
+        own = [f"g{group}w{i}" for i in range(40)]
+        texts += [" ".join([*shared, *own, *(f"x{pick.random()}" for _ in range(pick.randint(0, 3)))]) for _ in range(pick.randint(1, 4))]
+    sets = [{tuple(t.split()[i : i + 3]) for i in range(len(t.split()) - 2)} for t in texts]
+    component = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                old, new = max(component[a], component[b]), min(component[a], component[b])
+                component = [new if c == old else c for c in component]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in minhash_dedup.near_duplicates(docs, width=3, percent=85).collect()}
+    assert [found[i] for i in range(len(texts))] == component
