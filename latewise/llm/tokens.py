@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from typing import Any
@@ -19,15 +20,17 @@ import numpy as np
 
 # Parts in one generation of a worker's memory, which keeps two, and the characters of the longest
 # one remembered: texts without spaces are long parts that hardly repeat.
-REMEMBERED_PARTS = 250_000
+REMEMBERED_PARTS = 500_000
 REMEMBERED_LENGTH = 64
 _NOT_SINGLE = re.compile(r" (?:\s|\Z)")
 _BEFORE_WORD = re.compile(r"(?= \S)")
-# Latin letters that need no normalisation but lower case, of one letter each.
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,]?)")
+# Latin letters that need no normalisation but lower case, of one letter each, and signs after them
+# that both ways of splitting keep together. An apostrophe may belong to a word.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 # Byte-level vocabularies write the bytes that are not visible Latin-1 characters as the characters from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_CHARS = {b: 0x100 + i for i, b in enumerate(b for b in range(0x100) if b not in _VISIBLE)}
+_SPACE = chr(BYTE_CHARS[0x20])
 
 
 class Remembered(dict):
@@ -83,18 +86,27 @@ class TextEncoder:
         self._spaced, self._fold = (True, str) if byte_level else (False, str.lower)
         self._first = Remembered(lambda part: self._learn(part, False))  # parts without a space before them
         self._later = Remembered(lambda part: self._learn(part, True))
+        self._signs = Remembered(self._piece)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
 
+    def _piece(self, piece: str) -> bytes:
+        """The ids of a piece that the vocabulary never joins to its neighbours."""
+        return array(self.dtype.char, [token.id for token in self._model.tokenize(piece)]).tobytes()
+
     def _learn(self, part: str, spaced: bool) -> bytes:
         plain = _PLAIN.fullmatch(part)
-        if plain:
-            word = (" " if spaced and self._spaced else "") + self._fold(plain[1])
-            pieces = [word.encode().decode("latin-1").translate(BYTE_CHARS), *plain[2]]
-            ids = [token.id for piece in pieces for token in self._model.tokenize(piece)]
-            return np.array(ids, dtype=self.dtype).tobytes()
-        return self._encode(" " + part if spaced else part)
+        if not plain:
+            return self._encode(" " + part if spaced else part)
+        word, signs = plain.groups()
+        if signs and (known := (self._later if spaced else self._first).get(word)) is not None:
+            return known + self._signs[signs]
+        word = self._fold(word)
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_CHARS)
+        ids = self._piece(_SPACE + word if spaced and self._spaced else word)
+        return ids + self._signs[signs] if signs else ids
 
     def ids(self, text: str | None) -> np.ndarray:
         """The token ids of ``text``; none for a missing or empty text."""
