@@ -13,6 +13,7 @@ are powers of two, which need no padding either.
 
 from __future__ import annotations
 
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,38 +26,45 @@ from latewise.llm.tokens import text_encoder
 
 @dataclass(frozen=True)
 class Limits:
-    """What one sequence holds at most."""
+    """What one sequence holds at most. Fewer segments than tokens suit models that attend to each segment apart."""
 
     tokens: int = 2048
-    segments: int = 256
+    segments: int = 2048
     loss_tokens: int = 2048
 
 
 class Packer:
     """Places token runs in numbered sequences.
 
-    An item is [name, ids, start, context]: its remaining ids, how many were
-    placed before, and how many of the remaining ones bear no loss (the
-    prompt of an instruction example).
+    An item is (name, ids, start): its remaining ids and how many were placed
+    before. Items with the same demands - remaining ids, and how many of them
+    bear no loss (the prompt of an instruction example) - wait in one queue,
+    so a choice takes as long as there are different demands.
     """
 
     def __init__(self, limits: Limits):
-        self.limits, self.items, self.held, self.sequence = limits, [], 0, 0
+        self.limits, self.held, self.sequence = limits, 0, 0
+        self._queues: dict[tuple[int, int], deque] = defaultdict(deque)
         self._scale = np.array([1 / limits.tokens, 1 / limits.segments, 1 / limits.loss_tokens])
 
     def add(self, name, ids: np.ndarray, context: int = 0) -> None:
-        self.items.append([name, ids, 0, min(context, len(ids))])
+        self._wait(name, ids, 0, context)
         self.held += len(ids)
 
+    def _wait(self, name, ids: np.ndarray, start: int, context: int) -> None:
+        if len(ids):
+            self._queues[len(ids), max(0, min(context, len(ids)))].append((name, ids, start))
+
     def _fill(self, size: int) -> Iterator[tuple]:
         """One sequence of ``size`` tokens, if the other limits allow it: (name, start, ids, sequence, offset)."""
         left = np.array([size, self.limits.segments, self.limits.loss_tokens])
-        lengths = np.array([len(item[1]) for item in self.items])
-        demands = np.stack([lengths, np.ones_like(lengths), lengths - [item[3] for item in self.items]])
-        used = np.zeros(len(lengths), dtype=bool)
-        offset = 0
-        while left.min() > 0 and not used.all():
-            fits = (demands <= left[:, None]).all(0) & ~used
+        kinds = list(self._queues)
+        lengths, contexts = np.array(kinds).T
+        demands = np.stack([lengths, np.ones_like(lengths), lengths - contexts])
+        waiting = np.array([len(self._queues[kind]) for kind in kinds])
+        offset, rests = 0, []
+        while left.min() > 0 and waiting.any():
+            fits = (demands <= left[:, None]).all(0) & (waiting > 0)
             if left[1] == 1:  # the last segment must fill the sequence
                 fits &= lengths == left[0]
             if fits.any():
@@ -64,15 +72,19 @@ class Packer:
                 at = int(np.where(fits, match, -1.0).argmax())
                 count = int(lengths[at])
             else:
-                at = int(np.where(used, -1, lengths).argmax())
-                count = int(min(left[0], lengths[at], self.items[at][3] + left[2]))
-            name, ids, start, context = self.items[at]
+                at = int(np.where(waiting > 0, lengths, -1).argmax())
+                count = int(min(left[0], lengths[at], contexts[at] + left[2]))
+            name, ids, start = self._queues[kinds[at]].popleft()
+            waiting[at] -= 1
+            context = int(contexts[at])
             yield name, start, ids[:count], self.sequence, offset
+            rests.append((name, ids[count:], start + count, context - count))
             offset += count
             left -= [count, 1, max(0, count - context)]
-            self.items[at] = [name, ids[count:], start + count, max(0, context - count)]
-            used[at] = True
-        self.items = [item for item in self.items if len(item[1])]
+        for at in np.flatnonzero(waiting == 0):
+            del self._queues[kinds[at]]
+        for rest in rests:
+            self._wait(*rest)
         self.held -= offset
         self.sequence += 1
 

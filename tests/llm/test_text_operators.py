@@ -213,3 +213,15 @@ def test_toxicity_on_held_out_documents(spark):
     assert np.mean([(r.toxicity >= 0.7) == bool(r.toxic) for r in scored]) > 0.95
     empty = toxicity.train_toxicity(table.drop("toxic"), table.where("false").select("doc_id", "toxic"))
     assert toxicity.score_toxicity(table.limit(1), empty).first().toxicity == 0.5
+
+
+@pytest.mark.parametrize(("n", "length"), [(20_000, 3), (3_000, 1), (40, 1_700)])
+def test_packing_pads_little_whatever_the_lengths(n, length):
+    packer = packing.Packer(packing.Limits())
+    for name in range(n):
+        packer.add(name, np.full(length, name % 1000, np.uint16))
+    sizes = {}
+    for _, _, ids, sequence, _ in [*packer.full(), *packer.rest()]:
+        sizes[sequence] = sizes.get(sequence, 0) + len(ids)
+    padding = sum(2048 - size for size in sizes.values() if size & (size - 1))
+    assert sum(sizes.values()) == n * length and padding < 0.01 * n * length
