@@ -231,7 +231,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # Full sets are made and moved only for documents whose signatures may match.
     nearest = lists.select(F.col("centre").alias("a"), F.col("node").alias("b"))
     likely = stored(likely_pairs(nearest, classes, percent, needed), f"{folder}/likely")
-    sets = stored(shingle_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), width), f"{folder}/sets")
+    # The wanted documents are listed in a table, whose size lets the planner leave the texts where they are.
+    wanted = stored(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), f"{folder}/wanted")
+    sets = stored(shingle_sets(docs, wanted, width), f"{folder}/sets")
     first = stored(confirmed(likely, sets, percent), f"{folder}/first")
 
     # What the centres did not join: documents outside the largest group of their list.
@@ -267,7 +269,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .applyInPandas(_likely_members(percent, needed), f"{block_pair}, i long, j long"),
         f"{folder}/members",
     )
-    sets = stored(shingle_sets(docs, members.select("node").distinct(), width), f"{folder}/member_sets")
+    wanted = stored(members.select("node").distinct(), f"{folder}/wanted_members")
+    sets = stored(shingle_sets(docs, wanted, width), f"{folder}/member_sets")
     second = stored(
         members.join(sets, "node")
         .groupBy("centre", "block", "outside_block", "i", "j")
