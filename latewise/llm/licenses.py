@@ -1,95 +1,70 @@
 """Licence notices in text, found by diagonal voting.
 
-Short runs of words of a text are hashed and looked up among those of the known
-notices. A hit at word ``p`` of the text and word ``t`` of a notice votes for
-the diagonal ``p - t``, where the notice would begin. Neighbouring diagonals are
-merged, which bridges words that were added or left out, and propose a span. It
-counts if most words of the notice stand in it in their order, so a changed word
-costs no more than itself. Short phrases count only where all of their words
-stand together.
+Every short run of words of every text is hashed and joined with those of the
+known notices. A hit at word ``p`` of a text and word ``t`` of a notice votes
+for the diagonal ``p - t``, where the notice would begin. Votes are gathered by
+diagonal, and neighbouring diagonals are merged, which bridges words that were
+added or left out. The merged span is then verified: it counts if the runs that
+were met cover most words of the notice, so a changed word costs no more than
+itself. Short phrases count only where all of their words stand together.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from dataclasses import dataclass
+import re
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from latewise.llm.frames import map_texts
-from latewise.llm.words import hashed, runs
+from latewise.llm.exact_dedup import normalised
+from latewise.llm.license_texts import NOTICES, Notice
 
-RUN_WORDS = 3
-# Words that may be added to or missing from a notice in one place.
+# Words are runs of digits, letters and characters beyond ASCII; all else separates them.
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Runs of two words lose few words of a notice around a changed one. Whole texts hold many common pairs, so they take
+# runs of three.
+SHORT_NOTICE, SHORT_RUN, LONG_RUN = 32, 2, 3
+# Words that may be added to or missing from a notice in all.
 MAX_SHIFT = 4
 MIN_COVERAGE = 0.8
-
-
-@dataclass(frozen=True)
-class Notice:
-    """Wording that stands for a licence; an exact one must be there word for word.
-
-    The words in ``key`` must not be missing: they tell a notice from similar ones.
-    """
-
-    label: str
-    text: str
-    exact: bool = False
-    key: str = ""
-
-
-NOTICES = [
-    Notice("cc-by", "cc by", exact=True),
-    Notice("gpl", "general public license", exact=True),
-    Notice("reserved", "all rights reserved", exact=True),
-    Notice("apache-2.0", "licensed under the apache license version 2 0", key="apache 2"),
-    Notice("cc-by-nc", "licensed under cc by nc", key="nc"),
-    Notice("cc-by-sa", "licensed under cc by sa", key="sa"),
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    Notice("gpl-notice", "this program is free software you can redistribute it and or modify it under the terms of the"),
-]
-
-# Words are runs of digits, letters and characters beyond ASCII; all else separates them.
-_WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
-
-
-def license_words(text: str | None) -> list[bytes]:
-    """The words of ``text`` with A-Z in lower case, in UTF-8; none for a missing text."""
-    return (text or "").encode("utf-8", "surrogatepass").lower().translate(_WORD_BYTES).split()
-
-
-class Wording:
-    """The hashed words of a notice, ready to be aligned with those of a text."""
-
-    def __init__(self, notice: Notice):
-        self.notice, self.words = notice, hashed(license_words(notice.text))
-        n = len(self.words)
-        # Half of a short notice at most, so that a changed word leaves a run whole.
-        self.runs = runs(self.words, min(RUN_WORDS, n if notice.exact else max(1, n // 2))).tolist() if n else []
-        self._bits: dict[int, int] = defaultdict(int)
-        for at, word in enumerate(self.words.tolist()):
-            self._bits[word] |= 1 << at
-        self._key = [self._bits.get(word, 0) for word in hashed(license_words(notice.key)).tolist()]
-
-    def share(self, words: np.ndarray) -> float:
-        """The share of the notice's words in the longest common subsequence with ``words``; 0 if a key word is not in it."""
-        everything = left = (1 << len(self.words)) - 1
-        for word in words.tolist():
-            met = left & self._bits.get(word, 0)
-            left = ((left + met) | (left - met)) & everything
-        aligned = everything & ~left
-        return aligned.bit_count() / len(self.words) if all(aligned & bits for bits in self._key) else 0.0
-
-    def best_share(self, words: np.ndarray, diagonals: list[int]) -> float:
-        """The largest share in a span that merged ``diagonals`` propose in the text ``words``."""
-        of_text, best = np.unique(diagonals), 0.0
-        for span in np.split(of_text, np.flatnonzero(np.diff(of_text) > MAX_SHIFT) + 1):
-            start, end = span[0] - MAX_SHIFT, span[-1] + len(self.words) + MAX_SHIFT
-            best = max(best, self.share(words[max(0, start) : end]))
-        return best
+# Stands in place of a notice for the end of a text, which every text has once.
+_END = -1
+
+
+def _words(text: str) -> list[str]:
+    return [word for word in re.split(SEPARATORS, text.lower()) if word]
+
+
+def _run_length(notice: Notice) -> int:
+    n = len(_words(notice.text))
+    return min(n, SHORT_RUN if n < SHORT_NOTICE else LONG_RUN)
+
+
+def _run(length: Column, words: list[Column]) -> Column:
+    """The hash of a run of words; nulls are skipped, so an incomplete run differs from all complete ones by ``length``."""
+    return F.xxhash64(length, *words)
+
+
+def _notice_tables(spark: SparkSession, notices: list[Notice]) -> tuple[DataFrame, DataFrame, list[int]]:
+    """The notices (notice, label, exact, n, length, key), their runs (run, notice, offset), and the run lengths in use."""
+    known, runs = [], []
+    for number, notice in enumerate(notices):
+        words, length, key = _words(notice.text), _run_length(notice), _words(notice.key)
+        if not words:
+            continue
+        known.append((number, notice.label, notice.exact, len(words), length, [i for i, w in enumerate(words) if w in key]))
+        for offset in range(len(words) - length + 1):
+            run = words[offset : offset + length]
+            runs.append((number, offset, length, *run, *[None] * (LONG_RUN - length)))
+    lengths = sorted({row[4] for row in known}) or [SHORT_RUN]
+    runs.append((_END, 0, lengths[0], *[None] * LONG_RUN))
+    columns = [f"word{i}" for i in range(LONG_RUN)]
+    table = spark.createDataFrame(runs, "notice int, offset int, length int, " + ", ".join(f"{c} string" for c in columns))
+    return (
+        spark.createDataFrame(known, "notice int, label string, exact boolean, n int, length int, key array<int>"),
+        table.select(_run(F.col("length"), [F.col(c) for c in columns]).alias("run"), "notice", "offset"),
+        lengths,
+    )
 
 
 def scan_licenses(docs: DataFrame, notices: list[Notice] = NOTICES) -> DataFrame:
@@ -99,46 +74,63 @@ def scan_licenses(docs: DataFrame, notices: list[Notice] = NOTICES) -> DataFrame
     exact notices, and the first and last word where one begins, from 0; null
     without any); base_labels (labels of exact notices) and labels (of all),
     each distinct, sorted and joined by commas; score, the largest share of a
-    notice found. A missing text has no words. doc_id may be missing or
-    repeat; other columns are ignored. ``notices`` are few by nature and are
-    sent to every executor.
+    notice found; spans (label, start, end and share of each notice found, in
+    words, end exclusive). A missing text has no words. doc_id may be missing
+    or repeat; other columns are ignored. ``notices`` are few by nature and
+    are sent to every executor.
     """
+    known, notice_runs, lengths = _notice_tables(docs.sparkSession, notices)
+    words = F.array_remove(F.split(normalised(F.col("text")), SEPARATORS), "")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), words.alias("words")).withColumn(
+        "row", F.monotonically_increasing_id()
+    )
+    # One place more than there are words: the end of the text.
+    places = texts.select("*", F.explode(F.sequence(F.lit(0), F.size("words"))).alias("place"))
+    run_of = lambda length: _run(F.lit(length), [F.get("words", F.col("place") + i) for i in range(length)])
+    hits = places.select("row", "doc_id", "place", F.explode(F.array(*map(run_of, lengths))).alias("run")).join(
+        F.broadcast(notice_runs), "run"
+    )
+    votes = hits.groupBy("row", "doc_id", "notice", (F.col("place") - F.col("offset")).alias("diagonal")).agg(
+        F.collect_set("offset").alias("offsets"), F.min("place").alias("first"), F.max("place").alias("last")
+    )
 
-    def prepare():
-        wordings = [Wording(notice) for notice in notices]
-        places = defaultdict(list)
-        for wording in wordings:
-            for offset, run in enumerate(wording.runs):
-                places[run].append((wording, offset))
-        wanted = np.array(list(places), dtype=np.uint64)
-
-        def found_in(text: str | None) -> tuple:
-            words, votes = hashed(license_words(text)), defaultdict(list)
-            for size in range(1, RUN_WORDS + 1):
-                of_text = runs(words, size)
-                for position in np.flatnonzero(np.isin(of_text, wanted)).tolist():
-                    for wording, offset in places[int(of_text[position])]:
-                        votes[wording].append(position - offset)
-            begins, base, labels, score = [], set(), set(), 0.0
-            for wording, diagonals in votes.items():
-                label = wording.notice.label
-                if wording.notice.exact:
-                    whole = [d for d, n in Counter(diagonals).items() if n == len(wording.runs)]
-                    begins += whole
-                    base |= {label} if whole else set()
-                    share = float(bool(whole))
-                else:
-                    share = wording.best_share(words, diagonals)
-                labels |= {label} if share >= MIN_COVERAGE else set()
-                score = max(score, share)
-            first, last = (min(begins), max(begins)) if begins else (None, None)
-            return len(words), len(begins), first, last, ",".join(sorted(base)), ",".join(sorted(labels)), score
-
-        names = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
-        return lambda texts: dict(zip(names, zip(*map(found_in, texts)))) if texts else dict.fromkeys(names, [])
-
-    return map_texts(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"),
-        "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double",
-        prepare, ["doc_id"],
+    by_diagonal = Window.partitionBy("row", "notice").orderBy("diagonal")
+    merged = by_diagonal.rangeBetween(0, MAX_SHIFT)
+    around = by_diagonal.rangeBetween(-MAX_SHIFT, MAX_SHIFT)
+    own_or = lambda column, of_merged: F.when(F.col("exact"), F.col(column)).otherwise(of_merged)
+    run_words = lambda offset: F.sequence(offset, offset + F.col("length") - 1)
+    share = F.size("covered") / F.col("n")
+    found = (
+        votes.join(F.broadcast(known), "notice", "left")
+        .withColumns({
+            "met": own_or("offsets", F.flatten(F.collect_list("offsets").over(merged))),
+            "start": own_or("first", F.min("first").over(merged)),
+            "end": own_or("last", F.max("last").over(merged)) + F.col("length"),
+        })
+        .withColumn("covered", F.array_distinct(F.flatten(F.transform("met", run_words))))
+        .withColumn(
+            "share",
+            F.when(F.col("exact"), (share == 1).cast("double"))
+            .when(F.size(F.array_except("key", "covered")) == 0, share)
+            .otherwise(F.when(F.col("notice") != _END, 0.0)),
+        )
+        .withColumn("rank", F.struct("share", -F.col("diagonal")))
+        # Of neighbouring diagonals that see the same notice, the best one reports it.
+        .withColumn("best", F.col("exact") | (F.col("rank") == F.max("rank").over(around)))
+    )
+    counts = F.col("share") >= MIN_COVERAGE
+    base = F.col("exact") & counts
+    span = F.struct(
+        F.col("start").cast("long").alias("start"), F.col("end").cast("long").alias("end"), "label", "share"
     )
+    joined = lambda labels: F.array_join(F.array_sort(F.collect_set(labels)), ",")
+    return found.groupBy("row", "doc_id").agg(
+        F.max(F.when(F.col("notice") == _END, F.col("diagonal"))).cast("long").alias("n_words"),
+        F.count_if(base).alias("n_base"),
+        F.min(F.when(base, F.col("diagonal"))).cast("long").alias("first_word"),
+        F.max(F.when(base, F.col("diagonal"))).cast("long").alias("last_word"),
+        joined(F.when(base, F.col("label"))).alias("base_labels"),
+        joined(F.when(counts, F.col("label"))).alias("labels"),
+        F.coalesce(F.max("share"), F.lit(0.0)).alias("score"),
+        F.array_sort(F.collect_list(F.when(counts & F.col("best"), span))).alias("spans"),
+    ).drop("row")

@@ -2,13 +2,14 @@
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from latewise.llm import licenses, packing, secret_scan, token_files, toxicity, word_bpe
+from latewise.llm import license_texts, licenses, packing, secret_scan, token_files, toxicity, word_bpe
 from latewise.llm.tokens import text_encoder
 
 # Texts made up for the tests: white space of all kinds, special tokens, combining marks, a very long word.
@@ -197,6 +198,59 @@ def test_edited_license_notices_keep_their_label(spark):
     assert [r.labels for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()] == list(labels.values())
 
 
+def aligned_share(notice, words):
+    """The largest share of the notice's words that stand in their order in a stretch of about its length."""
+    best = 0
+    for start in range(len(words)):
+        row = [0] * (len(notice) + 1)
+        for word in words[start : start + len(notice) + licenses.MAX_SHIFT]:
+            row = [0, *(max(row[i + 1], row[i] + (notice[i] == word)) for i in range(len(notice)))]
+            for i in range(len(notice)):
+                row[i + 1] = max(row[i + 1], row[i])
+        best = max(best, row[-1])
+    return best / len(notice)
+
+
+def test_licenses_equal_a_search_of_every_place(spark):
+    pick = random.Random(5)
+    phrases = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "reserved": ["all", "rights", "reserved"]}
+    sentences = {n.label: n.text.split() for n in license_texts.SENTENCES if n.label in ("mit", "bsd", "isc")}
+    filler = ["cc", "by", "all", "rights", "reserved", "general", "public", "license", "é", "of", "this", "software", "x1"]
+    texts = [None, "", " -- ", "CC-BY", "cc by cc by", "all rights reserved!"]
+    for i in range(60):
+        words = pick.choices(filler, k=pick.randrange(1, 40))
+        if i % 2:  # a notice, some of them with a word changed, added or left out
+            notice = list(pick.choice(list(sentences.values())))
+            at = pick.randrange(1, len(notice) - 1)
+            notice[at : at + pick.randrange(2)] = pick.choice([[], ["new"]])
+            words[len(words) // 2 : len(words) // 2] = notice
+        texts.append(pick.choice([" ", ", ", "\n"]).join(words).upper().replace("É", "é"))
+    docs = spark.createDataFrame([(i, t, 0, "x") for i, t in enumerate(texts)], "doc_id int, text string, row int, notice string")
+    rows = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
+    assert sorted(rows) == list(range(len(texts)))
+    for i, text in enumerate(texts):
+        words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").lower())
+        places = [(p, label) for label, phrase in phrases.items() for p in range(len(words)) if words[p : p + len(phrase)] == phrase]
+        starts, row = [p for p, _ in places], rows[i]
+        assert (row.n_words, row.n_base) == (len(words), len(places))
+        assert (row.first_word, row.last_word) == ((min(starts), max(starts)) if places else (None, None))
+        assert row.base_labels == ",".join(sorted({label for _, label in places}))
+        for label, notice in sentences.items():
+            assert (label in row.labels.split(",")) == (aligned_share(notice, words) >= licenses.MIN_COVERAGE), (label, text)
+
+
+def test_whole_license_texts_and_their_spans(spark):
+    mit = next(n.text for n in license_texts.TEXTS if n.label == "mit-text")
+    edited = mit.replace("merge, ", "").replace("AUTHORS OR", "AUTHORS OR OTHER")
+    texts = ["one two three " + edited + " the end", mit[: len(mit) // 2], ("of the software " * 20_000) + edited]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    whole, half, long = licenses.scan_licenses(docs).orderBy("doc_id").collect()
+    assert (whole.labels, half.labels, long.labels) == ("mit,mit-text", "mit", "mit,mit-text")
+    span = next(s for s in whole.spans if s.label == "mit-text")
+    assert (span.start, whole.n_words - 3 <= span.end <= whole.n_words) == (3, True)
+    assert licenses.scan_licenses(docs.where("false")).collect() == []
+
+
 def test_toxicity_on_held_out_documents(spark):
     pick = random.Random(3)
     syllables = ["ta", "ri", "mo", "ne", "lu", "ka", "so"]
