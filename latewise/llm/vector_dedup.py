@@ -12,7 +12,8 @@ then verified in double precision.
 Equal vectors are joined to one before the search. The members and visitors of
 a cell are dealt out in blocks, so a dense cell is compared by many tasks; a
 block pair reports link counts and a spanning set of its links, never all of
-its pairs.
+its pairs. Vectors are copied to their cells a few at a time, so a task's memory
+does not depend on how many cells a vector visits.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,17 +31,22 @@ from latewise.session import new_run_folder
 
 # The codebooks are fitted on about this many vectors at most.
 SAMPLE_ROWS = 20_000
-# The grid has about one cell for so many vectors, up to MAX_CODEWORDS squared.
-ROWS_PER_CELL = 32
+# The grid has about one cell for so many vectors, up to MAX_CODEWORDS squared. Comparing a
+# vector with so many others costs about as much as copying it to one more cell.
+ROWS_PER_CELL = 2_048
 MAX_CODEWORDS = 1_024
 TARGET_RECALL = 0.999
-BLOCK_ROWS = 2_048
+# Components of the vectors on either side of a block, and cosines that a task holds at once.
+BLOCK_VALUES = 1 << 19
+_COSINES = 1 << 22
+# Vectors that are copied to their cells at once.
+_PLACED_ROWS = 128
 
 
-def unit_rows(column: pd.Series) -> np.ndarray:
-    """The vectors of ``column`` scaled to length one, in double precision."""
-    rows = np.stack([np.asarray(x, dtype=np.float64) for x in column])
-    rows /= np.abs(rows).max(axis=1, keepdims=True)  # keeps the squares in range
+def unit_rows(column) -> np.ndarray:
+    """The vectors of an Arrow column, all of one length, scaled to length one in double precision."""
+    rows = np.asarray(column.flatten().to_numpy(zero_copy_only=False), dtype=np.float64).reshape(len(column), -1)
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)  # keeps the squares in range
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -101,75 +106,106 @@ class MultiIndex:
             yield int(a.argmin() * len(b) + b.argmin()), cells
 
 
-def _placed(index: MultiIndex):
+def _places(index: MultiIndex, batches: Iterator) -> Iterator[tuple]:
     """Each vector as a member of its own cell and as a visitor of the cells from there on.
 
-    Of two cells only the lower one's vectors visit the other, so that a pair meets once.
+    Gives a few vectors at a time, with the vector's number, cell, visitor and at_home
+    (whether the cell is its own) of each of their places. Of two cells only the lower one's
+    vectors visit the other, so that a pair meets once.
     """
+    for batch in (whole.slice(at, _PLACED_ROWS) for whole in batches for at in range(0, whole.num_rows, _PLACED_ROWS)):
+        places = [
+            (row, cell, visitor, cell == own)
+            for row, (own, visited) in enumerate(index.visits(unit_rows(batch["v"])))
+            for cell, visitor in [(own, False), (own, True), *((c, True) for c in visited[visited > own].tolist())]
+        ]
+        yield batch, *(np.array(column) for column in zip(*places))
+
+
+def _placed(index: MultiIndex):
+    """The vectors copied to all their places."""
+
+    def place(batches: Iterator) -> Iterator:
+        import pyarrow as pa
 
-    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if len(frame):
-                at, cells, visitor, own_cells = [], [], [], []
-                for row, (own, visited) in enumerate(index.visits(unit_rows(frame["v"]))):
-                    visited = visited[visited > own]
-                    cells += [own, own, *visited.tolist()]
-                    visitor += [False, True] + [True] * len(visited)
-                    at += [row] * (len(visited) + 2)
-                    own_cells += [own] * (len(visited) + 2)
-                yield frame.iloc[at].assign(cell=cells, visitor=visitor, own=own_cells)
+        for batch, row, cell, visitor, at_home in _places(index, batches):
+            copies = batch.take(pa.array(row))
+            yield pa.RecordBatch.from_arrays(
+                [*copies.columns, pa.array(cell), pa.array(visitor), pa.array(at_home)],
+                [*batch.schema.names, "cell", "visitor", "at_home"],
+            )
 
     return place
 
 
+def _counted(index: MultiIndex):
+    """How many members and visitors each cell has."""
+
+    def count(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        counts = np.zeros((2, len(index.books[0]) * len(index.books[1])), np.int64)
+        for _, _, cell, visitor, _ in _places(index, batches):
+            np.add.at(counts, (visitor.astype(int), cell), 1)
+        met = np.flatnonzero(counts.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(met), *(pa.array(c[met]) for c in counts)], ["cell", "home", "guests"])
+
+    return count
+
+
 def _compared(min_cosine: float):
     """Links between the visitors and members of a block: counts, and one link to the smallest id reached."""
 
-    def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        home, guests = frame[~frame["visitor"]], frame[frame["visitor"]]
+    def compare(table):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        visitor = table["visitor"]
+        home, guests = table.filter(pc.invert(visitor)), table.filter(visitor)
         out = [np.empty((3, 0), dtype=np.int64)]
         if len(home) and len(guests):
-            linked = unit_rows(guests["v"]) @ unit_rows(home["v"]).T >= min_cosine
-            g, h = guests["node"].to_numpy(), home["node"].to_numpy()
-            # Vectors of one cell meet from both sides: the smaller id counts as the visitor.
-            linked &= (guests["own"] != guests["cell"]).to_numpy()[:, None] | (g[:, None] < h)
-            i, j = linked.any(1), linked.any(0)
-            if i.any():
-                linked, g, h = linked[i][:, j], g[i], h[j]
-                g_part, h_part = linked_parts(linked, g, h)
-                out.append(np.stack([g, linked @ home["copies"].to_numpy()[j], g_part]))
-                out.append(np.stack([h, linked.T @ guests["copies"].to_numpy()[i], h_part]))
-        return pd.DataFrame(np.concatenate(out, axis=1).T, columns=["node", "n_links", "other"])
+            units, home_ids, home_copies = unit_rows(home["v"].combine_chunks()), *(home[c].to_numpy() for c in ("node", "copies"))
+            step = max(1, _COSINES // len(home))
+            for some in (guests.slice(at, step) for at in range(0, len(guests), step)):
+                linked = unit_rows(some["v"].combine_chunks()) @ units.T >= min_cosine
+                g, copies = some["node"].to_numpy(), some["copies"].to_numpy()
+                # Vectors of one cell meet from both sides: the smaller id counts as the visitor.
+                linked &= ~some["at_home"].to_numpy()[:, None] | (g[:, None] < home_ids)
+                i, j = linked.any(1), linked.any(0)
+                if i.any():
+                    linked, g, h = linked[i][:, j], g[i], home_ids[j]
+                    g_part, h_part = linked_parts(linked, g, h)
+                    out.append(np.stack([g, linked @ home_copies[j], g_part]))
+                    out.append(np.stack([h, linked.T @ copies[i], h_part]))
+        return pa.table(dict(zip(["node", "n_links", "other"], np.concatenate(out, axis=1))))
 
     return compare
 
 
-def _links(classes: DataFrame, n: int, min_cosine: float, recall: float, path: str) -> DataFrame:
-    """(node, n_links, other) for the links among ``n`` distinct vectors of one length, stored in ``path``."""
+def _links(classes: DataFrame, n: int, length: int, min_cosine: float, recall: float, path: str) -> DataFrame:
+    """(node, n_links, other) for the links among ``n`` distinct vectors of ``length``, stored in ``path``."""
     share = min(1.0, SAMPLE_ROWS / n)
     sample = classes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < max(1, int(share * 1_000_000)))
-    fitted_on = sample.select("v").toPandas()["v"]
-    fitted_on = fitted_on if len(fitted_on) else classes.select("v").limit(1_000).toPandas()["v"]
+    fitted_on = sample.select("v").toArrow()["v"]
+    fitted_on = fitted_on if len(fitted_on) else classes.select("v").limit(1_000).toArrow()["v"]
     codewords = int(np.clip(np.sqrt(n / ROWS_PER_CELL), 1, MAX_CODEWORDS))
-    index = MultiIndex.fit(unit_rows(fitted_on), codewords, min_cosine, recall)
-    schema = StructType([*classes.schema.fields])
-    placed = classes.mapInPandas(
-        _placed(index), schema.add("cell", "long").add("visitor", "boolean").add("own", "long")
-    )
+    index = MultiIndex.fit(unit_rows(fitted_on.combine_chunks()), codewords, min_cosine, recall)
+    block_rows = max(1, BLOCK_VALUES // length)
     # At most one row for each cell of the grid.
-    blocks = placed.groupBy("cell").agg(
-        F.ceil(F.count_if(~F.col("visitor")) / BLOCK_ROWS).alias("home"),
-        F.ceil(F.count_if("visitor") / BLOCK_ROWS).alias("guests"),
+    blocks = classes.select("v").mapInArrow(_counted(index), "cell long, home long, guests long").groupBy("cell").agg(
+        *(F.ceil(F.sum(side) / block_rows).alias(side) for side in ("home", "guests"))
     ).where("home > 0")
+    schema = StructType([*classes.schema.fields]).add("cell", "long").add("visitor", "boolean").add("at_home", "boolean")
     block = lambda count: F.pmod(F.xxhash64("node"), F.col(count))
     every = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
     dealt = (
-        placed.join(blocks, "cell")
+        classes.mapInArrow(_placed(index), schema)
+        .join(F.broadcast(blocks), "cell")
         .withColumn("home_block", F.explode(F.when(F.col("visitor"), every("home")).otherwise(F.array(block("home")))))
         .withColumn("guest_block", F.explode(F.when(F.col("visitor"), F.array(block("guests"))).otherwise(every("guests"))))
     )
     return stored(
-        dealt.groupBy("cell", "home_block", "guest_block").applyInPandas(
+        dealt.groupBy("cell", "home_block", "guest_block").applyInArrow(
             _compared(min_cosine), "node long, n_links long, other long"
         ),
         path,
@@ -208,7 +244,7 @@ def near_vectors(
     sizes = classes.groupBy(F.size("v").alias("length")).count().where("count > 1").orderBy("length").collect()
     found = classes.where("false").selectExpr("node", "copies as n_links", "node as other")
     for length, n in sizes:
-        links = _links(classes.where(F.size("v") == length), n, min_cosine, recall, f"{folder}/found{length}")
+        links = _links(classes.where(F.size("v") == length), n, length, min_cosine, recall, f"{folder}/found{length}")
         found = found.union(links)
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
     names = roots.groupBy("root").agg(F.min("node").alias("component"))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,33 @@ def test_near_vectors_equal_brute_force(spark):
     assert all((found[i].n_links, found[i].kept) == (0, True) for i in (900, 901, 902, 903, None))
 
 
+@pytest.mark.parametrize("per_cell, block_values", [(8, 1 << 20), (60, 320)])
+def test_near_vectors_meet_in_many_cells_and_blocks(spark, monkeypatch, per_cell, block_values):
+    """Links across cells are found, however small the blocks in which a cell is compared."""
+    monkeypatch.setattr(vector_dedup, "ROWS_PER_CELL", per_cell)
+    monkeypatch.setattr(vector_dedup, "BLOCK_VALUES", block_values)
+    monkeypatch.setattr(vector_dedup, "_COSINES", 50)
+    rng = np.random.default_rng(2)
+    base = rng.normal(size=(300, 16))
+    vectors = np.concatenate([base, base[:200] + 0.05 * rng.normal(size=(200, 16)), base[:1] + 0.02 * rng.normal(size=(60, 16))])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    rows = vector_dedup.near_vectors(table).orderBy("vec_id").collect()
+    assert [r.component_id for r in rows] == components(len(vectors), linked)
+    assert [r.n_links for r in rows] == (linked.sum(1) - 1).tolist()
+
+
+def test_near_vectors_are_placed_a_few_at_a_time():
+    """However many vectors arrive at once and however many cells each visits, few copies are held at once."""
+    vectors = np.random.default_rng(3).normal(size=(3_000, 16))
+    batch = pa.RecordBatch.from_arrays([pa.array(vectors.tolist())], ["v"])
+    index = vector_dedup.MultiIndex.fit(vectors, 20, 0.95, 0.999)
+    sizes = [placed.num_rows for placed in vector_dedup._placed(index)(iter([batch]))]
+    assert sum(sizes) > 5 * len(vectors)
+    assert max(sizes) < sum(sizes) / 15
+
+
 def test_near_vectors_of_every_length_are_linked(spark):
     vectors = [[1.0, 0.0, 2.0], [0.0, 1.0, 0.0], [2.0, 0.0, 4.0], [1.0, 3.0], [1.0, 3.1], [2.0], [3.0], [1.0] * 5]
     table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
