@@ -147,11 +147,14 @@ def shipment_quality_profile(shipments: DataFrame, columns: list[str] | None = N
 def repeated_shipment_rows(shipments: DataFrame) -> DataFrame:
     """Rows occurring more than once (all columns equal, NULL matching NULL).
 
-    One scan and one shuffle: copies are combined before the shuffle, so a
-    row repeated very often is no hot spot.
+    One scan and one shuffle. Nearly all rows differ, so combining copies before the
+    shuffle would only hold every row that a task reads in memory; rows are dealt out
+    first and counted where their copies meet. The copies of a row repeated very often
+    shuffle as few bytes and are counted as they arrive.
     """
     cols = [c for c in SHIPMENT_LINE_COLUMNS if c in shipments.columns]
-    return shipments.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    dealt = shipments.select(*cols).repartition(*cols)
+    return dealt.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def city_name_collisions(shipments: DataFrame) -> DataFrame:

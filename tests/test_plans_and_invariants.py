@@ -40,6 +40,13 @@ def test_weather_join_broadcasts_the_weather_side(spark, sf0001):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_repeated_rows_are_not_gathered_before_the_shuffle(spark, sf0001):
+    """Nearly all rows differ, so a hash table before the shuffle would hold all rows that a task reads."""
+    tree = _plan(report_jobs.repeated_shipment_rows(spark, sf0001)).split("\n\n")[0]
+    assert tree.count("Exchange") == 1
+    assert "Aggregate" not in tree[tree.index("Exchange"):]
+
+
 def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(report_jobs.risk_score(spark, sf0001))
     schema_line = next(line for line in plan.splitlines() if line.startswith("ReadSchema"))
