@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from latewise.llm.tokens import forget_encoders
+
 # Maps the texts of a batch (None where missing) to the values of the added columns.
 TextFunction = Callable[[list], dict[str, list]]
 # Rows whose texts are Python strings at once. A batch of long texts holds far more rows than that.
@@ -29,6 +31,7 @@ def map_texts(docs: DataFrame, added: str, prepare: Callable[[], TextFunction],
         from pyspark.sql.pandas.types import to_arrow_schema
 
         types = to_arrow_schema(new)
+        forget_encoders()  # Spark goes on with the worker processes of earlier jobs
         function = prepare()
         for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, whole.num_rows, _ROWS)):
             values = function(batch.column(batch.num_columns - 1).to_pylist())

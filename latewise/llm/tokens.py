@@ -8,6 +8,7 @@ text.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -58,6 +59,13 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def forget_encoders() -> None:
+    """Free what this worker process remembers of the texts that earlier jobs encoded."""
+    if text_encoder.cache_info().currsize:
+        text_encoder.cache_clear()
+        gc.collect()  # an encoder refers to itself
+
+
 class TextEncoder:
     """Encodes texts without special tokens added, truncation or padding."""
 

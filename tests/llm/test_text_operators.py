@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from latewise.llm import license_texts, licenses, packing, secret_scan, token_files, toxicity, word_bpe
+from latewise.llm.frames import map_texts
 from latewise.llm.tokens import text_encoder
 
 # Texts made up for the tests: white space of all kinds, special tokens, combining marks, a very long word.
@@ -279,3 +280,17 @@ def test_packing_pads_little_whatever_the_lengths(n, length):
         sizes[sequence] = sizes.get(sequence, 0) + len(ids)
     padding = sum(2048 - size for size in sizes.values() if size & (size - 1))
     assert sum(sizes.values()) == n * length and padding < 0.01 * n * length
+
+
+def test_other_jobs_free_the_encoders_of_a_worker(spark, tokenizers_dir):
+    """Worker processes outlive a job; what they remember for encoding must not add to the memory of the next."""
+    path = f"{tokenizers_dir}/byte_bpe_50k.json"
+    docs = spark.range(8, numPartitions=2).selectExpr("id as doc_id", "cast(id as string) as text")
+
+    def encode(batches):
+        text_encoder(path)
+        yield from batches
+
+    assert docs.mapInArrow(encode, docs.schema).count() == 8
+    held = lambda texts: {"held": [text_encoder.cache_info().currsize] * len(texts)}
+    assert {row.held for row in map_texts(docs, "held long", lambda: held).collect()} == {0}
