@@ -138,9 +138,10 @@ def pack_documents(
             )
 
         for batch in batches:
-            for doc_id, text, prompt in zip(batch["doc_id"], batch["text"], batch["prompt"].to_pylist()):
-                ids = np.append(encoder.ids(text.as_py()), encoder.dtype.type(end_id))
-                packer.add((doc_id.as_py(), len(ids)), ids, prompt)
+            columns = batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), batch["prompt"].to_pylist()
+            for doc_id, ids, prompt in zip(*columns):
+                ids = np.append(ids, encoder.dtype.type(end_id))
+                packer.add((doc_id, len(ids)), ids, prompt)
                 if packer.held >= window_tokens:
                     yield rows(packer.full())
         yield rows(packer.rest())

@@ -1,9 +1,10 @@
 """Token ids of whole texts by a ``tokenizers`` vocabulary file.
 
-White space separates most texts into parts that the vocabulary encodes
-independently. Each worker process remembers the ids of the parts it has met,
-so only new parts go through the tokenizer; the ids equal those of the whole
-text.
+White space and signs after letters separate most texts into parts that the
+vocabulary encodes independently. Arrow splits a block of texts, numbers its
+different parts and puts their ids together, so each part is looked up once in
+a block. Each worker process remembers the ids of the parts it has met; the ids
+equal those of the whole text.
 """
 
 from __future__ import annotations
@@ -13,21 +14,32 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from typing import Any
+from typing import TYPE_CHECKING, Any
 
 import numpy as np
 
+if TYPE_CHECKING:
+    import pyarrow as pa
+
 # Parts in one generation of a worker's memory, which keeps two, and the characters of the longest
 # one remembered: texts without spaces are long parts that hardly repeat.
 REMEMBERED_PARTS = 500_000
 REMEMBERED_LENGTH = 64
-_NOT_SINGLE = re.compile(r" (?:\s|\Z)")
+# Parts in a generation of an encoder's memory, and bytes of the texts encoded together. Both trade memory for time.
+ENCODER_PARTS = 300_000
+BLOCK_BYTES = 2_000_000
+_MARK = "\0"
+# Letters that need no normalisation but lower case, of one letter each.
+_LATIN = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]"
+_LATIN_WORD = re.compile(_LATIN + "+")
+# Signs that never belong to the word before them, as an apostrophe may.
+_SIGN_AFTER_LETTER = f"({_LATIN})([!-&(-/:-@\\[-`{{-~])"
+# Up to two white space characters before a word are encoded one by one, longer runs and those at the end together.
+_WHITE = r"[\t-\r\x1c-\x20\x{85}\pZ]"
+_LONG_SPACE = f"{_WHITE}{{2}}(?:{_WHITE}|$)"
 _BEFORE_WORD = re.compile(r"(?= \S)")
-# Latin letters that need no normalisation but lower case, of one letter each, and signs after them
-# that both ways of splitting keep together. An apostrophe may belong to a word.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 # Byte-level vocabularies write the bytes that are not visible Latin-1 characters as the characters from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_CHARS = {b: 0x100 + i for i, b in enumerate(b for b in range(0x100) if b not in _VISIBLE)}
@@ -91,43 +103,60 @@ class TextEncoder:
         )
         # Only these two ways of splitting are known to keep parts independent.
         self._in_parts = model["type"] == "BPE" and not model["dropout"] and (byte_level and not steps or word_level)
-        self._spaced, self._fold = (True, str) if byte_level else (False, str.lower)
-        self._first = Remembered(lambda part: self._learn(part, False))  # parts without a space before them
-        self._later = Remembered(lambda part: self._learn(part, True))
-        self._signs = Remembered(self._piece)
+        self._byte_level, self._fold = byte_level, str if byte_level else str.lower
+        self._known = Remembered(self._learn, ENCODER_PARTS)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
 
-    def _piece(self, piece: str) -> bytes:
-        """The ids of a piece that the vocabulary never joins to its neighbours."""
-        return array(self.dtype.char, [token.id for token in self._model.tokenize(piece)]).tobytes()
-
-    def _learn(self, part: str, spaced: bool) -> bytes:
-        plain = _PLAIN.fullmatch(part)
-        if not plain:
-            return self._encode(" " + part if spaced else part)
-        word, signs = plain.groups()
-        if signs and (known := (self._later if spaced else self._first).get(word)) is not None:
-            return known + self._signs[signs]
-        word = self._fold(word)
+    def _learn(self, part: str) -> bytes:
+        letters = part.removeprefix(" ")
+        if not (letters.isalpha() and (letters.isascii() or _LATIN_WORD.fullmatch(letters))):
+            return self._encode(part)
+        word = self._fold(letters)
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(BYTE_CHARS)
-        ids = self._piece(_SPACE + word if spaced and self._spaced else word)
-        return ids + self._signs[signs] if signs else ids
+        tokens = self._model.tokenize(_SPACE + word if len(letters) < len(part) else word)
+        return array(self.dtype.char, [token.id for token in tokens]).tobytes()
+
+    def _marked(self, text: str, long_space: bool) -> str | None:
+        """``text`` with marks between its parts; None if it must be encoded whole."""
+        if not self._in_parts or _MARK in text or any(s in text for s in self._special):
+            return None
+        if not self._byte_level:  # white space has no ids
+            return text.replace("\n", _MARK).replace(" ", _MARK)
+        if long_space:
+            return _BEFORE_WORD.sub(_MARK, text)
+        return text.replace("\n", f"{_MARK}\n{_MARK}").replace(" ", f"{_MARK} ")
+
+    def _block(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        texts = texts.fill_null("")
+        whole, long_space = texts.to_pylist(), pc.match_substring_regex(texts, _LONG_SPACE).to_pylist()
+        marked = pa.array(map(self._marked, whole, long_space), pa.large_string())
+        marked = pc.replace_substring_regex(marked, _SIGN_AFTER_LETTER, rf"\1{_MARK}\2")
+        parts = pc.split_pattern(marked, _MARK)
+        numbered = parts.values.dictionary_encode()
+        known = map(self._known.__getitem__, numbered.dictionary.to_numpy(zero_copy_only=False))
+        joined = pa.array(known, pa.large_binary()).take(numbered.indices)
+        ids = np.frombuffer(joined.buffers()[2] or b"", self.dtype)
+        ends = np.append(0, np.cumsum(pc.binary_length(joined)) // self.dtype.itemsize)[parts.offsets]
+        for text, in_parts, start, end in zip(whole, marked.is_valid().to_pylist(), ends, ends[1:]):
+            yield ids[start:end] if in_parts else np.frombuffer(self._encode(text), self.dtype)
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The token ids of each text; none for a missing or empty one."""
+        import pyarrow.compute as pc
+
+        block = np.cumsum(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64) // BLOCK_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
+        for first, last in zip(cuts, cuts[1:]):
+            yield from self._block(texts[first:last])
 
     def ids(self, text: str | None) -> np.ndarray:
-        """The token ids of ``text``; none for a missing or empty text."""
-        if not text:
-            return np.empty(0, self.dtype)
-        if not self._in_parts or any(s in text for s in self._special):
-            return np.frombuffer(self._encode(text), self.dtype)
-        if _NOT_SINGLE.search(text):
-            head, *rest = _BEFORE_WORD.split(text)
-            if head.startswith(" ") and not head[1:2].isspace() and len(head) > 1:
-                head, rest = "", [head, *rest]
-            rest = [part[1:] for part in rest]
-        else:
-            head, *rest = text.split(" ")
-        first = self._first[head] if head else b""
-        return np.frombuffer(first + b"".join(map(self._later.__getitem__, rest)), self.dtype)
+        """The token ids of one text."""
+        import pyarrow as pa
+
+        return next(self.encode(pa.array([text], pa.string())))

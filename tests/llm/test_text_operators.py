@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from latewise.llm import license_texts, licenses, packing, secret_scan, token_files, toxicity, word_bpe
+from latewise.llm import license_texts, licenses, packing, secret_scan, token_files, tokens, toxicity, word_bpe
 from latewise.llm.frames import map_texts
 from latewise.llm.tokens import text_encoder
 
@@ -49,6 +49,34 @@ def test_text_encoder_equals_library(tokenizers_dir, name):
         assert encoder.ids(text).tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("block_bytes", [1, 500, tokens.BLOCK_BYTES])
+def test_blocks_of_texts_equal_library(tokenizers_dir, name, block_bytes, monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(tokens, "BLOCK_BYTES", block_bytes)
+    path, pick = os.path.join(tokenizers_dir, name), random.Random(3)
+    # Random text made up for the test: runs of white space, signs beside letters, a null character.
+    pieces = ["a", "The", "é", "İ", "1", ".", ",", "(", "'s", "=\u0338", "\u0301", " ", " ", " ", "  ", "\n", "\n\n", "\r\n", "\t", "\x1c", "\0"]
+    texts = ODD_TEXTS + ["".join(pick.choices(pieces, k=pick.randint(1, 25))) for _ in range(2000)]
+    library, encoded = library_tokenizer(path), tokens.TextEncoder(path).encode(pa.array(texts))
+    for text, ids in zip(texts, encoded, strict=True):
+        assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids
+    assert list(tokens.TextEncoder(path).encode(pa.array([], pa.string()))) == []
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_vocabulary_sees_each_word_once_whatever_signs_follow(tokenizers_dir, name, monkeypatch):
+    seen, learn = [], tokens.TextEncoder._learn
+    monkeypatch.setattr(tokens.TextEncoder, "_learn", lambda self, part, *more: seen.append(part) or learn(self, part, *more))
+    encoder = tokens.TextEncoder(os.path.join(tokenizers_dir, name))
+    for first in ".,;:!?":
+        for second in ".,;:!?":
+            encoder.ids(f"one two{first}\nthree two{second} four")
+    assert {part.strip() for part in seen if part.strip(" \n.,;:!?")} == {"one", "two", "three", "four"}
+    assert len(seen) == len(set(seen)) <= 12
+
+
 @pytest.mark.parametrize("lexicon_words", [0, 3, word_bpe.LEXICON_WORDS])
 def test_word_encoding_equals_library(odd_docs, tokenizers_dir, lexicon_words):
     path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
