@@ -134,12 +134,12 @@ def write_token_segments(docs: DataFrame, tokenizer_path: str, end_id: int, path
             return pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in row[:3]), pa.array(row[3], pa.binary())], names)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoder.ids(text.as_py()), encoder.dtype.type(end_id))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+                ids = np.append(ids, encoder.dtype.type(end_id))
                 if held[0] and size + len(ids) > SEGMENT_IDS:
                     yield closed()
                     held, size, before = ([], []), 0, before + size
-                held[0].append(doc_id.as_py())
+                held[0].append(doc_id)
                 held[1].append(ids)
                 size += len(ids)
         if held[0]:
